@@ -1,0 +1,66 @@
+"""Compare a Spark result with a DuckDB statement over the same parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = ("wiki_lines", "graph_lines", "graph_checkpoint")
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v)
+    if isinstance(v, (list, tuple)):
+        return ("list", tuple(sorted((_norm(x) for x in v), key=repr)))
+    if isinstance(v, float):
+        return ("float", v)
+    return ("v", v)
+
+
+def _key(row):
+    return tuple(repr(x) if x[0] != "float" else "" for x in row)
+
+
+def _close(a, b, rel):
+    if a[0] == "float" and b[0] == "float":
+        x, y = a[1], b[1]
+        if x is None or y is None:
+            return x is y
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return x == y or abs(x - y) <= rel * max(abs(x), abs(y), 1e-300)
+    if a[0] == "float" or b[0] == "float":
+        fa = a[1] if a[0] == "float" else a[1]
+        return fa == b[1]
+    return a == b
+
+
+def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> None:
+    cols, expected = duckdb_rows(data_dir, sql)
+    assert spark_df.columns == cols, (spark_df.columns, cols)
+    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    want = [tuple(_norm(v) for v in r) for r in expected]
+    assert len(got) == len(want), (len(got), len(want))
+    got.sort(key=_key)
+    want.sort(key=_key)
+    bad = [(g, w) for g, w in zip(got, want)
+           if len(g) != len(w) or not all(_close(a, b, rel) for a, b in zip(g, w))]
+    assert not bad, bad[:5]
