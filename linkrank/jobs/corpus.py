@@ -18,14 +18,24 @@ from linkrank.sources import dedupe_lines
 # '.' in the original patterns stops at \n, \r, U+0085, U+2028 and U+2029, so
 # DuckDB's RE2 gets an explicit class; trimming removes U+0000..U+0020.
 # ---------------------------------------------------------------------------
-CORPUS_CTE = r"""
+_CORPUS_ROWS = r"""
 corpus AS (
-  SELECT line_id, source_file, coalesce(line, '') AS line
+  SELECT line_id, source_file, fetched_at, coalesce(line, '') AS line
   FROM wiki_lines
   WHERE NOT regexp_matches(source_file, '(^|/)[_.][^/]*$')
-),
+),"""
+
+# The same corpus with every redelivered copy dropped (one row per line_id).
+_ARRIVED_ROWS = r"""
+corpus AS (
+  SELECT DISTINCT ON (line_id) line_id, source_file, fetched_at, coalesce(line, '') AS line
+  FROM wiki_lines
+  WHERE NOT regexp_matches(source_file, '(^|/)[_.][^/]*$')
+),"""
+
+_PARSE_STEPS = r"""
 parsed AS (
-  SELECT line_id, line,
+  SELECT line_id, fetched_at, line,
     regexp_replace(regexp_extract(line, '<title>([^\n\r\x{85}\x{2028}\x{2029}]+?)</title>', 1),
                    '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS title,
     list_transform(
@@ -50,6 +60,9 @@ v AS (
 )
 """
 
+CORPUS_CTE = _CORPUS_ROWS + _PARSE_STEPS
+ARRIVED_CORPUS_CTE = _ARRIVED_ROWS + _PARSE_STEPS
+
 READ_WIKI_LINES_SQL = "WITH " + CORPUS_CTE + "SELECT line_id, source_file, line FROM corpus"
 
 EXTRACT_TAG_SQL = r"""

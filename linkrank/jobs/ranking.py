@@ -17,7 +17,7 @@ SWEEP_DAMPINGS = (0.5, 0.85, 0.95)
 
 # Ten rounds in DuckDB: a recursive query whose zero-weight self-edges keep
 # every page of V present in every round.  Rounds 0..10 for every page.
-RANK_BY_ROUND_SQL = ("WITH RECURSIVE " + CORPUS_CTE + """,
+RANK_ROUNDS_STEPS = """,
 n AS (SELECT count(*) AS n FROM names),
 outs AS (
   SELECT src, dst, count(*) AS c FROM links WHERE dst <> '' GROUP BY src, dst
@@ -35,7 +35,8 @@ r(round, page, rank) AS (
   SELECT round + 1, dst, (1 - 0.85::DOUBLE) + 0.85::DOUBLE * sum(rank / deg * weight)
   FROM r JOIN x ON src = page WHERE round < 10 GROUP BY round, dst
 )
-""")
+"""
+RANK_BY_ROUND_SQL = "WITH RECURSIVE " + CORPUS_CTE + RANK_ROUNDS_STEPS
 
 PAGERANK_SQL = RANK_BY_ROUND_SQL + "SELECT page, rank FROM r WHERE round = 10"
 

@@ -6,6 +6,7 @@ import pytest
 
 from linkrank.jobs import corpus as cj
 from linkrank.jobs import ranking as rj
+from linkrank.jobs import streams as sj
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -41,6 +42,13 @@ CASES = {
     "rank_by_round": (rj.rank_by_round, rj.RANK_BY_ROUND_SELECT_SQL),
     "rank_mass_by_round": (rj.rank_mass_by_round, rj.RANK_MASS_BY_ROUND_SQL),
     "rank_report": (rj.rank_report, rj.RANK_REPORT_SQL),
+    "stream_extract_links": (sj.stream_extract_links, sj.STREAM_EXTRACT_LINKS_SQL),
+    "stream_in_degrees": (sj.stream_in_degrees, sj.STREAM_IN_DEGREES_SQL),
+    "stream_page_count": (sj.stream_page_count, sj.STREAM_PAGE_COUNT_SQL),
+    "stream_links_per_hour": (sj.stream_links_per_hour, sj.STREAM_LINKS_PER_HOUR_SQL),
+    "stream_first_seen_titles": (sj.stream_first_seen_titles, sj.STREAM_FIRST_SEEN_TITLES_SQL),
+    "stream_rank_wiki": (sj.stream_rank_wiki, sj.STREAM_RANK_WIKI_SQL),
+    "upsert_adjacency": (sj.upsert_adjacency, sj.UPSERT_ADJACENCY_SQL),
 }
 
 SCALES = ("odd", "sf0.01")
