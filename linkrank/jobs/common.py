@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import link_counts
+from linkrank.session import stash
 from linkrank.sources import corpus_from_table, read_table
 
 
@@ -21,7 +22,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``link_counts`` of the corpus, materialised once for the report that needs it."""
-    return link_counts(corpus(spark, data_dir)).checkpoint(eager=True)
+    return stash(link_counts(corpus(spark, data_dir)), "link-counts")[0]
 
 
 def ranks_of(state: DataFrame, col: str = "r0") -> DataFrame:

@@ -11,7 +11,7 @@ from linkrank.operators import graph, profile
 from linkrank.operators import rank as rk
 from linkrank.plans.rank_wiki import rank_wiki_corpus
 from linkrank.jobs.corpus import CORPUS_CTE
-from linkrank.session import scratch_path
+from linkrank.session import scratch_path, stash
 
 SWEEP_DAMPINGS = (0.5, 0.85, 0.95)
 
@@ -117,7 +117,7 @@ def drop_dangling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, rank, outlinks``: the graph after one round."""
-    g = _first_round_graph(spark, data_dir).checkpoint(eager=True)
+    g, _ = stash(_first_round_graph(spark, data_dir), "first-round-graph")
     new = rk.drop_dangling(rk.apply_damping(rk.sum_contributions(rk.rank_contributions(g))), g)
     return rk.update_ranks(g, new).select("page", "rank", "outlinks")
 
@@ -151,7 +151,7 @@ def rank_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """``round, pages, total, max_change`` per round 0..10."""
-    hist = rank_by_round(spark, data_dir).checkpoint(eager=True)
+    hist, _ = stash(rank_by_round(spark, data_dir), "rank-history")
     prev = hist.select("page", (F.col("round") + 1).alias("round"), F.col("rank").alias("prev"))
     return (hist.join(prev, ["page", "round"], "left")
             .groupBy("round")

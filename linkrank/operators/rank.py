@@ -28,16 +28,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING, ROUNDS
-from linkrank.session import checkpoint_root, shuffle_partitions
+from linkrank.session import checkpoint_root, remove_own_path, shuffle_partitions, stash
 
 # A source is split once it has more distinct targets than this, or than
 # 1/(4 x partitions) of all edges, whichever is larger.
 MIN_SPLIT = 100_000
 
+# Rounds between reliable checkpoints of the rank state.
+CHECKPOINT_EVERY = 5
+
+# Distinct edges per partition of the loop's static tables (about 100 MB).
+EDGES_PER_PARTITION = 1_500_000
+
 
 @dataclass(frozen=True)
 class RankGraph:
@@ -101,28 +108,61 @@ def out_pairs_from_graph(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Preparation
 # --------------------------------------------------------------------------
 
+def materialize_partitioned(df: DataFrame, parts: int, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` and checkpoint it, keeping the partitioning.
+
+    A checkpoint taken from an adaptive plan forgets how its rows are
+    partitioned, which would make every later join shuffle the table again.
+    The one repartition that feeds the checkpoint is therefore planned
+    without adaptive execution; everything that reads it later is adaptive
+    as usual and finds the table already partitioned by ``cols``.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        # cached first, so that writing the checkpoint does not recompute it
+        cached = df.repartition(parts, *cols).persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    finally:
+        spark.conf.set(key, before)
+
+
+def loop_partitions(spark: SparkSession, edges: int) -> int:
+    """Partitions for the loop's static tables: enough for the edge count,
+    at most ``spark.sql.shuffle.partitions``.  The rounds' shuffles follow it,
+    because they must match the tables' partitioning."""
+    wanted = -(-edges // EDGES_PER_PARTITION)
+    return max(1, min(shuffle_partitions(spark), wanted))
+
+
 def prepare(spark: SparkSession, pairs: DataFrame, vertices: DataFrame,
             min_split: int = MIN_SPLIT) -> RankGraph:
     """Build and materialise the loop invariants (see module docstring)."""
     checkpoint_root(spark)
-    parts = shuffle_partitions(spark)
-    inner = pairs.join(vertices.select(F.col("page").alias("dst")), "dst", "left_semi")
-    per_src = inner.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    total = inner.agg(F.count(F.lit(1)).cast("double").alias("t")).scalar()
-    threshold = F.greatest(F.lit(float(min_split)), F.ceil(total / F.lit(4.0 * parts)))
-    hot = per_src.where(F.col("n") > threshold).select(
-        F.col("src").alias("page"), F.ceil(F.col("n") / threshold).cast("int").alias("fanout"))
-    hot = hot.checkpoint(eager=True)
+    inner, _ = stash(pairs.join(vertices.select(F.col("page").alias("dst")), "dst", "left_semi"),
+                     "rank-edges")
+    total = inner.count()
+    parts = loop_partitions(spark, total)
+    threshold = max(min_split, -(-total // (4 * parts)))
+    # at most 4 x parts sources can exceed the threshold: a bounded broadcast
+    hot = (inner.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") > threshold)
+           .select(F.col("src").alias("page"),
+                   F.ceil(F.col("n") / F.lit(threshold)).cast("int").alias("fanout")))
+    hot, _ = stash(hot, "rank-hot-sources")
     hot_src = F.broadcast(hot.withColumnRenamed("page", "src"))
     salt = F.when(F.col("fanout").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("dst"), F.col("fanout")).cast("int"))
     edges = (inner.join(hot_src, "src", "left")
-             .select("src", salt.alias("salt"), "dst", "c")
-             .repartition(parts, "src", "salt"))
+             .select("src", salt.alias("salt"), "dst", "c"))
     verts = (vertices.join(F.broadcast(hot), "page", "left")
-             .select("page", "deg", F.coalesce(F.col("fanout"), F.lit(1)).alias("fanout"))
-             .repartition(parts, "page"))
-    return RankGraph(vertices=verts.checkpoint(eager=True), edges=edges.checkpoint(eager=True))
+             .select("page", "deg", F.coalesce(F.col("fanout"), F.lit(1)).alias("fanout")))
+    return RankGraph(vertices=materialize_partitioned(verts, parts, "page"),
+                     edges=materialize_partitioned(edges, parts, "src", "salt"))
 
 
 # --------------------------------------------------------------------------
@@ -147,11 +187,11 @@ def one_round(graph: RankGraph, state: DataFrame, dampings: Sequence[float]) ->
         F.col("page").alias("src"),
         *[(F.col(r) / F.col("deg")).alias(f"s{i}") for i, r in enumerate(cols)],
         F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"))
-    sums = (graph.edges.join(send, ["src", "salt"])
+    sums = (graph.edges.join(send.hint("shuffle_hash"), ["src", "salt"])
             .groupBy("dst")
             .agg(*[F.sum(F.col(f"s{i}") * F.col("c")).alias(f"m{i}") for i in range(len(cols))])
             .withColumnRenamed("dst", "page"))
-    return graph.vertices.join(sums, "page", "left").select(
+    return graph.vertices.join(sums.hint("shuffle_hash"), "page", "left").select(
         "page", "deg", "fanout",
         *[(F.lit(teleport(d)) + F.lit(d) * F.coalesce(F.col(f"m{i}"), F.lit(0.0))).alias(r)
           for i, (d, r) in enumerate(zip(dampings, cols))])
@@ -159,21 +199,28 @@ def one_round(graph: RankGraph, state: DataFrame, dampings: Sequence[float]) ->
 
 def iterate(graph: RankGraph, state: DataFrame, dampings: Sequence[float], rounds: int,
             on_round: Callable[[int, DataFrame], DataFrame] | None = None,
-            checkpoint_every: int = 1) -> DataFrame:
-    """Run ``rounds`` synchronous rounds from ``state``.
-
-    Each round's state is checkpointed (reliably, under the session's
-    checkpoint folder) every ``checkpoint_every`` rounds, so the plan stays
-    flat and a lost executor costs at most that many rounds.  ``on_round``
-    may replace the state after round k (for example with a saved copy).
+            checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """Run ``rounds`` synchronous rounds from ``state``; the result is lazy.
+
+    Rounds are chained in one plan, which grows linearly (the static tables
+    are reused, never the previous ranks twice).  Every ``checkpoint_every``
+    rounds the state is checkpointed reliably under the session's checkpoint
+    folder, which bounds both the plan and the work a lost executor can
+    cost.  ``on_round`` may instead replace the state after every round k
+    (for example with a saved copy read back).
     """
     _check_damping(dampings, rounds)
+    spark = graph.edges.sparkSession
+    previous: str | None = None
     for k in range(1, rounds + 1):
         state = one_round(graph, state, dampings)
         if on_round is not None:
             state = on_round(k, state)
-        elif checkpoint_every and k % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
+        elif checkpoint_every and k % checkpoint_every == 0 and k < rounds:
+            state, path = stash(state, "rank-state")
+            if previous is not None:
+                remove_own_path(spark, previous)
+            previous = path
     return state
 
 
@@ -199,7 +246,7 @@ def initial_from_counts(spark: SparkSession, counts: DataFrame, n_rank: int = 1,
     n = count_pages(counts).select(F.col("n_pages").cast("double")).scalar()
     start = graph.vertices.select(
         "page", *[(F.lit(1.0) / n).alias(r) for r in rank_columns(n_rank)])
-    return graph, start_state(graph, start, n_rank).checkpoint(eager=True)
+    return graph, stash(start_state(graph, start, n_rank), "rank-start")[0]
 
 
 def initial_from_graph(spark: SparkSession, graph_df: DataFrame, n_rank: int = 1,
@@ -208,7 +255,7 @@ def initial_from_graph(spark: SparkSession, graph_df: DataFrame, n_rank: int = 1
     pairs, vertices = out_pairs_from_graph(graph_df)
     graph = prepare(spark, pairs, vertices, min_split)
     start = graph_df.select("page", *[F.col("rank").alias(r) for r in rank_columns(n_rank)])
-    return graph, start_state(graph, start, n_rank).checkpoint(eager=True)
+    return graph, stash(start_state(graph, start, n_rank), "rank-start")[0]
 
 
 def pagerank_from_counts(spark: SparkSession, counts: DataFrame,
@@ -240,7 +287,7 @@ def _run(graph: RankGraph, state: DataFrame, dampings: Sequence[float], rounds:
     cols = rank_columns(len(dampings))
     snapshots = [state.select("page", F.lit(0).alias("round"), *cols)]
     for k in range(1, rounds + 1):
-        state = iterate(graph, state, dampings, 1)
+        state, _ = stash(one_round(graph, state, dampings), "rank-round")
         snapshots.append(state.select("page", F.lit(k).alias("round"), *cols))
     out = snapshots[0]
     for snap in snapshots[1:]:
@@ -264,7 +311,7 @@ def pagerank_until_converged(spark: SparkSession, counts: DataFrame,
     graph, state = initial_from_counts(spark, counts, 1, min_split)
     factor = damping / (1.0 - damping)
     for _ in range(max_rounds):
-        new = iterate(graph, state, (damping,), 1)
+        new, _ = stash(one_round(graph, state, (damping,)), "rank-round")
         change = l1_change(new, state)
         state = new
         if factor * change <= tolerance:
@@ -325,7 +372,7 @@ def with_positions(df: DataFrame, order: Sequence, name: str = "position") -> Da
     ordered = df.orderBy(*order)
     tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_row"))
-    tagged = tagged.checkpoint(eager=True)
+    tagged, _ = stash(tagged, "positions")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -23,7 +23,7 @@ from linkrank.operators.graph import build_adjacency, link_counts
 from linkrank.plans.storage import completed_rounds, require_absent, round_path
 from linkrank.sinks import link_graph_lines, write_ranking
 from linkrank.sinks.text import ranking_lines, write_ordered_text
-from linkrank.session import scratch_path
+from linkrank.session import scratch_path, shuffle_partitions, stash
 from linkrank.sources import parse_link_graph_lines, scan_wiki_text
 
 
@@ -50,7 +50,7 @@ def rank_wiki_corpus(spark: SparkSession, corpus: DataFrame, output_path: str,
     require_absent(spark, output_path)
     work = work_dir or scratch_path(spark, "rank-wiki-work")
     require_absent(spark, work)
-    counts = link_counts(corpus).checkpoint(eager=True)
+    counts, _ = stash(link_counts(corpus), "rank-wiki-counts")
     build_adjacency(counts).write.parquet(f"{work}/outlinks")
     graph, state = rk.initial_from_counts(spark, counts, 1)
     state.write.parquet(round_path(f"{work}/ranks", 0))
@@ -113,13 +113,13 @@ def rerank_saved_graph(spark: SparkSession, lines: DataFrame, work_dir: str,
     ``page, rank``.
     """
     require_absent(spark, work_dir)
-    graph_df = saved_graph_rows(lines).checkpoint(eager=True)
+    graph_df, _ = stash(saved_graph_rows(lines), "saved-graph")
     graph, state = rk.initial_from_graph(spark, graph_df, 1)
-    outlinks = graph_df.select("page", "outlinks").repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "page").checkpoint(eager=True)
+    outlinks = rk.materialize_partitioned(graph_df.select("page", "outlinks"),
+                                          shuffle_partitions(spark), "page")
 
     def save(k: int, st: DataFrame) -> DataFrame:
-        st = st.checkpoint(eager=True)
+        st, _ = stash(st, "rerank-state")
         snapshot = st.select("page", F.col("r0").alias("rank")).join(outlinks, "page")
         link_graph_lines(snapshot).select("text").write.mode("errorifexists").text(
             round_path(work_dir, k))
@@ -141,6 +141,6 @@ def export_ranking(lines: DataFrame, output_path: str) -> DataFrame:
     with_text = parsed.select("line_id", "page", "rank")
     ordered = ranking_lines(with_text, (F.col("rank").desc(), F.col("page").asc(),
                                         F.col("line_id").asc()))
-    ordered = ordered.checkpoint(eager=True)
+    ordered, _ = stash(ordered, "export-ranking")
     write_ordered_text(ordered, output_path, single_file=True)
     return ordered.select("line_id", "page", "rank", "text", "position")

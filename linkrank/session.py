@@ -58,3 +58,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stash(df, label: str):
+    """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
+
+    This cuts the plan's lineage in a single pass (a reliable ``checkpoint()``
+    computes its input twice unless it is cached first) and the files survive
+    the loss of any executor.  Returns ``(DataFrame, path)``.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created (never a caller's path)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
