@@ -295,27 +295,62 @@ def _run(graph: RankGraph, state: DataFrame, dampings: Sequence[float], rounds:
     return out
 
 
+def extrapolate(new: DataFrame, old: DataFrame, ratio: float) -> DataFrame:
+    """Jump along the last step, assuming it shrinks by ``ratio`` per round."""
+    step = ratio / (1.0 - ratio)
+    return (new.join(old.select("page", F.col("r0").alias("_old")), "page")
+            .select("page", "deg", "fanout",
+                    (F.col("r0") + F.lit(step) * (F.col("r0") - F.col("_old"))).alias("r0")))
+
+
 def pagerank_until_converged(spark: SparkSession, counts: DataFrame,
                              damping: float = DAMPING, tolerance: float = 1e-7,
-                             max_rounds: int = 10_000, min_split: int = MIN_SPLIT) -> DataFrame:
-    """Iterate the round rule to its fixed point.
-
-    The round is a contraction by ``d`` in the L1 norm (mass sent outside V is
-    lost), so ``|r_k - r*|_1 <= d / (1 - d) * |r_k - r_(k-1)|_1``.  The loop
-    stops once that bound is below ``tolerance``; since every rank after a
-    round is at least 1 - d, the relative error is below tolerance / (1 - d).
+                             max_rounds: int = 10_000, block: int = 5,
+                             min_split: int = MIN_SPLIT) -> DataFrame:
+    """Iterate the round rule to its fixed point r*.
+
+    The round T is a contraction by ``d`` in the L1 norm (mass sent outside V
+    is lost), so for any ranks x, ``|T(x) - r*|_1 <= d / (1 - d) * |T(x) - x|_1``.
+    Every ``block`` rounds that bound is evaluated and the loop stops once it
+    is below ``tolerance``; every rank of T(x) is at least 1 - d, so the
+    relative error is then below tolerance / (1 - d).
+
+    Slow modes come from closed groups of pages whose mass never leaks; their
+    error shrinks by a fixed ratio per round.  Once the measured ratio is
+    steady, the ranks jump ahead along the last step (a geometric-series
+    extrapolation).  The stopping bound holds for any x, so a poor jump can
+    only delay the stop, never certify a wrong answer.
     """
     _check_damping([damping])
     if damping >= 1.0:
         raise ValueError("the fixed point needs damping < 1")
     graph, state = initial_from_counts(spark, counts, 1, min_split)
     factor = damping / (1.0 - damping)
-    for _ in range(max_rounds):
-        new, _ = stash(one_round(graph, state, (damping,)), "rank-round")
-        change = l1_change(new, state)
-        state = new
+    rounds, last_change, last_ratio = 0, None, None
+    own: list[str] = []
+    while rounds < max_rounds:
+        x = state
+        for _ in range(block - 1):
+            x = one_round(graph, x, (damping,))
+        before, p1 = stash(x, "rank-converge")
+        after, p2 = stash(one_round(graph, before, (damping,)), "rank-converge")
+        rounds += block
+        change = l1_change(after, before)
         if factor * change <= tolerance:
-            return state.select("page", F.col("r0").alias("rank"))
+            for path in own:
+                remove_own_path(spark, path)
+            return after.select("page", F.col("r0").alias("rank"))
+        ratio = (change / last_change) ** (1.0 / block) if last_change else None
+        state, last_change = after, change
+        if (ratio is not None and last_ratio is not None and 0.0 < ratio < 1.0
+                and abs(ratio - last_ratio) < 2e-3):
+            state, p3 = stash(extrapolate(after, before, ratio), "rank-converge")
+            own.append(p3)
+            last_change, ratio = None, None
+        last_ratio = ratio
+        for path in own[:-1]:
+            remove_own_path(spark, path)
+        own = own[-1:] + [p1, p2]
     raise RuntimeError(f"no convergence within {max_rounds} rounds")
 
 

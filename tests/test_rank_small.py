@@ -57,3 +57,53 @@ def test_history_and_sweep(spark):
     assert hist.where(F.col("round") == 0).select(F.max("r0")).first()[0] == 1 / 6
     sweep = pagerank_from_counts(spark, counts, dampings=(0.5, 0.85, 0.95))
     assert {r.page: r.r1 for r in sweep.collect()} == pytest.approx(GRAPHS[2][3], abs=1e-9)
+
+
+def _fixed_point(lines):
+    """Brute force: solve r = (1 - d) + d * A r over V with numpy."""
+    import numpy as np
+
+    from linkrank.functions.text import LINK_PATTERN
+    import re
+
+    def title(line):
+        m = re.search(r"<title>(.+?)</title>", line)
+        return m.group(1).strip("".join(chr(c) for c in range(33))) if m else ""
+
+    outs = {}
+    for line in lines:
+        targets = [t.replace("[[", "").replace("]]", "") for t in re.findall(LINK_PATTERN, line)]
+        targets = [t.strip("".join(chr(c) for c in range(33))) for t in targets if t]
+        if targets:
+            outs.setdefault(title(line), []).extend(targets)
+    pages = sorted(outs)
+    index = {p: i for i, p in enumerate(pages)}
+    a = np.zeros((len(pages), len(pages)))
+    for q, targets in outs.items():
+        kept = [t for t in targets if t] or [""]
+        for t in kept:
+            if t in index:
+                a[index[t], index[q]] += 1.0 / len(kept)
+    r = np.linalg.solve(np.eye(len(pages)) - 0.85 * a, np.full(len(pages), 1 - 0.85))
+    return dict(zip(pages, r))
+
+
+CONVERGE = [
+    ["<title>A</title>[[B]]", "<title>B</title>[[C]]", "<title>C</title>[[A]]"],
+    ["<title>A</title>[[B]] [[B]]", "<title>A</title>[[C]] [[X]]", "<title>B</title>[[C]] [[S]]",
+     "<title>C</title>[[A]] [[C]]", "<title>D</title>[[A]]", "<title>S</title>stub"],
+    ["<title>A</title>[[A]]", "<title>B</title>[[A]] [[C]]", "<title>C</title>[[ ]]", "[[B]]",
+     "<title>D</title>[[E]]", "<title>E</title>[[F]]", "<title>F</title>[[D]] [[D]]"],
+]
+
+
+@pytest.mark.parametrize("lines", CONVERGE)
+def test_converged_matches_linear_solve(spark, lines):
+    from linkrank.operators.rank import pagerank_until_converged
+
+    want = _fixed_point(lines)
+    got = {r.page: r.rank for r in
+           pagerank_until_converged(spark, link_counts(lines_df(spark, lines))).collect()}
+    assert got.keys() == want.keys()
+    for page, value in want.items():
+        assert got[page] == pytest.approx(value, rel=1e-6)
