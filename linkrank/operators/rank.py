@@ -132,11 +132,15 @@ def materialize_partitioned(df: DataFrame, parts: int, *cols: str) -> DataFrame:
 
 
 def loop_partitions(spark: SparkSession, edges: int) -> int:
-    """Partitions for the loop's static tables: enough for the edge count,
-    at most ``spark.sql.shuffle.partitions``.  The rounds' shuffles follow it,
-    because they must match the tables' partitioning."""
+    """Partitions for the loop's static tables: ``spark.sql.shuffle.partitions``,
+    or more when the edge count needs it.
+
+    The rounds' shuffles follow this number, since they must match the
+    tables' partitioning; Spark re-shuffles a pre-partitioned table that has
+    fewer partitions than the session's shuffle setting, so it is never lower.
+    """
     wanted = -(-edges // EDGES_PER_PARTITION)
-    return max(1, min(shuffle_partitions(spark), wanted))
+    return max(shuffle_partitions(spark), wanted)
 
 
 def prepare(spark: SparkSession, pairs: DataFrame, vertices: DataFrame,
