@@ -1,7 +1,5 @@
 """Title and link extraction on hand-written lines, odd ones included."""
 
-from pyspark.sql import functions as F
-
 from linkrank.operators.extract import extract_links, extract_tag, page_titles
 from tests.conftest import lines_df
 
@@ -22,8 +20,8 @@ CASES = [
     ("<title>A</title><title>Z</title>", "A", []),
     ("<title>A [[T]]</title>", "A [[T]]", ["T"]),
     ("<TITLE>A</TITLE><title x=\"1\">B</title>", "", []),
-    ("<title>A &amp; B</title>[[ É]]", "A &amp; B", [" É"]),
-    ("<title>A</title>[[B C]] [[D]]", "A", ["D"]),
+    ("<title>A &amp; B</title>[[\u00a0É]]", "A &amp; B", ["\u00a0É"]),
+    ("<title>A</title>[[B\u2028C]] [[D]]", "A", ["D"]),
     ("<title>A</title>[[B\rC]] [[E\u0085F]] [[G]]", "A", ["G"]),
     ("<title>A</title>[[C#]] [[x####y]]", "A", ["C#", "x####y"]),
     ("<title>\tA\r</title>[[\x00B\x1f]] [[ \t]]", "", ["B", ""]),
@@ -64,4 +62,3 @@ def test_null_line_reads_as_empty(spark):
                                "line_id bigint, source_file string, line string")
     rows = corpus_from_table(df).collect()
     assert [(r.line_id, r.line) for r in rows] == [(1, "")]
-    assert F  # functions import kept for readers extending these tests
