@@ -30,16 +30,25 @@ def ranking_lines(ranks: DataFrame, order: Sequence[Column] | None = None) -> Da
 def write_ordered_text(lines: DataFrame, path: str, single_file: bool) -> None:
     """Write ``text`` in ``position`` order.
 
-    The global sort already ran in parallel (range partitions); one file then
-    concatenates the partitions in order, which costs a single sequential
-    writer but no second sort of unordered data.
+    Rows are range-partitioned and sorted in parallel; the partitions are
+    materialised once (cached) so that the single writer of a one-file
+    output only concatenates them in order and never sorts.  Without
+    ``single_file`` every range partition is written by its own task and the
+    part names sort in ranking order.
     """
-    out = lines.select("position", "text")
-    if single_file:
-        out = out.coalesce(1).sortWithinPartitions("position")
-    else:
-        out = out.repartitionByRange("position").sortWithinPartitions("position")
-    out.select("text").write.mode("errorifexists").text(path)
+    spark = lines.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = (lines.select("position", "text").repartitionByRange(parts, "position")
+               .sortWithinPartitions("position"))
+    if not single_file:
+        ordered.select("text").write.mode("errorifexists").text(path)
+        return
+    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered.count()
+        ordered.coalesce(1).select("text").write.mode("errorifexists").text(path)
+    finally:
+        ordered.unpersist()
 
 
 def write_ranking(ranks: DataFrame, path: str, single_file: bool = True) -> DataFrame:

@@ -116,12 +116,14 @@ def test_ranking_file(spark, out_dir):
         write_ranking(ranks, path)
 
 
-def test_ranking_in_ordered_parts(spark, out_dir):
+@pytest.mark.parametrize("single_file", [True, False])
+def test_ranking_in_ordered_parts(spark, out_dir, single_file):
     rows = [(f"p{i:04d}", float(i % 97) / 7.0) for i in range(2000)]
     ranks = spark.createDataFrame(rows, "page string, rank double").repartition(7)
     path = os.path.join(out_dir, "ranking")
-    write_ranking(ranks, path, single_file=False)
-    _, text = _part_lines(path)
+    write_ranking(ranks, path, single_file=single_file)
+    parts, text = _part_lines(path)
+    assert (len(parts) == 1) == single_file
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert text == [f"{p}\t{repr(r) if r != int(r) else str(r)}" for p, r in want]
 
