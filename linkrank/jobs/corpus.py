@@ -273,3 +273,15 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = ranks_of(pagerank_from_counts(spark, c))
     return profile.corpus_stats(corpus(spark, data_dir), c, ranks)
 
+
+
+RECIPROCAL_LINKS_SQL = ("WITH " + CORPUS_CTE + """,
+e AS (SELECT src, dst, count(*) AS c FROM links WHERE dst <> '' AND dst <> src GROUP BY src, dst)
+SELECT a.src AS page_a, a.dst AS page_b, a.c::BIGINT AS a_to_b, b.c::BIGINT AS b_to_a
+FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
+""")
+
+
+def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_a, page_b, a_to_b, b_to_a``: pairs of pages that link to each other."""
+    return profile.reciprocal_links(graph.link_counts(corpus(spark, data_dir)))

@@ -197,3 +197,20 @@ SELECT fin.page, fin.rank, fin.position, v.deg::BIGINT AS out_degree,
        coalesce(ins.distinct_sources, 0)::BIGINT AS distinct_sources
 FROM fin JOIN v ON v.page = fin.page LEFT JOIN ins ON ins.page = fin.page
 """
+
+
+CATEGORY_RANKS_SQL = RANK_BY_ROUND_SQL + """,
+fin AS (SELECT page, rank FROM r WHERE round = 10),
+m AS (SELECT DISTINCT dst AS category, src AS page FROM links
+      WHERE dst <> '' AND starts_with(dst, 'Category:')),
+j AS (SELECT m.category, fin.page, fin.rank FROM m JOIN fin ON fin.page = m.page)
+SELECT category, count(*)::BIGINT AS members, sum(rank) AS rank_total,
+       arg_max(page, (rank, page)) AS top_page, max(rank) AS top_rank
+FROM j GROUP BY category
+"""
+
+
+def category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``category, members, rank_total, top_page, top_rank`` per category target."""
+    c = counts(spark, data_dir)
+    return profile.category_ranks(c, ranks_of(rk.pagerank_from_counts(spark, c)))

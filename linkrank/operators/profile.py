@@ -134,3 +134,38 @@ def corpus_stats(corpus: DataFrame, counts: DataFrame, ranks: DataFrame) -> Data
             for name, df in figures.items()]
     rank_sum = ranks.agg(F.sum("rank")).scalar().cast("double").alias("rank_sum")
     return spark.range(1).select(*cols, rank_sum)
+
+
+def reciprocal_links(counts: DataFrame) -> DataFrame:
+    """``page_a, page_b, a_to_b, b_to_a`` for page pairs that link to each other.
+
+    Each non-blank edge is keyed by its unordered pair, so one partial
+    aggregate finds both directions; no self-join of the edge table.
+    """
+    edges = _nonblank(counts).where(F.col("src") != F.col("dst"))
+    lo = F.least("src", "dst")
+    hi = F.greatest("src", "dst")
+    return (edges.groupBy(lo.alias("page_a"), hi.alias("page_b"))
+            .agg(F.sum(F.when(F.col("src") == lo, F.col("c")).otherwise(0)).alias("a_to_b"),
+                 F.sum(F.when(F.col("src") == hi, F.col("c")).otherwise(0)).alias("b_to_a"))
+            .where((F.col("a_to_b") > 0) & (F.col("b_to_a") > 0)))
+
+
+CATEGORY_PREFIX = "Category:"
+
+
+def category_ranks(counts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Per ``[[Category:X]]`` target: member pages and the rank they hold.
+
+    ``category, members, rank_total, top_page, top_rank``; members are the
+    distinct pages linking to the category, ranks are the pages' final ranks.
+    """
+    members = (_nonblank(counts).where(F.startswith("dst", F.lit(CATEGORY_PREFIX)))
+               .select(F.col("dst").alias("category"), F.col("src").alias("page")))
+    ranked = members.join(ranks.select("page", "rank"), "page")
+    best = F.max_by(F.struct("page", "rank"), F.struct("rank", F.col("page")))
+    return (ranked.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("members"), F.sum("rank").alias("rank_total"),
+                 best.alias("top"))
+            .select("category", "members", "rank_total", F.col("top.page").alias("top_page"),
+                    F.col("top.rank").alias("top_rank")))

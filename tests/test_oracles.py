@@ -49,6 +49,8 @@ CASES = {
     "stream_first_seen_titles": (sj.stream_first_seen_titles, sj.STREAM_FIRST_SEEN_TITLES_SQL),
     "stream_rank_wiki": (sj.stream_rank_wiki, sj.STREAM_RANK_WIKI_SQL),
     "upsert_adjacency": (sj.upsert_adjacency, sj.UPSERT_ADJACENCY_SQL),
+    "reciprocal_links": (cj.reciprocal_links, cj.RECIPROCAL_LINKS_SQL),
+    "category_ranks": (rj.category_ranks, rj.CATEGORY_RANKS_SQL),
 }
 
 SCALES = ("odd", "sf0.01")
