@@ -107,3 +107,22 @@ def test_converged_matches_linear_solve(spark, lines):
     assert got.keys() == want.keys()
     for page, value in want.items():
         assert got[page] == pytest.approx(value, rel=1e-6)
+
+
+def test_split_hot_sources_on_shared_tables(spark, data_root):
+    """Forcing every large source onto several salts must not change any rank."""
+    import os
+
+    from linkrank.jobs.common import corpus
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    counts = link_counts(corpus(spark, data_dir)).cache()
+    plain = {r.page: r.r0 for r in pagerank_from_counts(spark, counts).collect()}
+    split = {r.page: r.r0 for r in pagerank_from_counts(spark, counts, min_split=3).collect()}
+    from linkrank.operators.rank import initial_from_counts
+
+    graph, _ = initial_from_counts(spark, counts, 1, min_split=3)
+    assert graph.vertices.where("fanout > 1").count() > 0
+    assert graph.edges.select("salt").distinct().count() > 1
+    assert plain.keys() == split.keys()
+    assert all(split[p] == pytest.approx(plain[p], rel=1e-12) for p in plain)
