@@ -242,15 +242,19 @@ def l1_change(new: DataFrame, old: DataFrame, col: str = "r0") -> float:
 
 def initial_from_counts(spark: SparkSession, counts: DataFrame, n_rank: int = 1,
                         min_split: int = MIN_SPLIT) -> tuple[RankGraph, DataFrame]:
-    """Loop invariants and round-0 state (every page at 1/N) from ``link_counts``."""
+    """Loop invariants and round-0 state (every page at 1/N) from ``link_counts``.
+
+    N enters as a scalar subquery, so the start state is a projection of the
+    partitioned vertices and needs no join.
+    """
     from linkrank.operators.graph import count_pages
 
     pairs, vertices = out_pairs_from_counts(counts)
     graph = prepare(spark, pairs, vertices, min_split)
     n = count_pages(counts).select(F.col("n_pages").cast("double")).scalar()
-    start = graph.vertices.select(
-        "page", *[(F.lit(1.0) / n).alias(r) for r in rank_columns(n_rank)])
-    return graph, stash(start_state(graph, start, n_rank), "rank-start")[0]
+    state = graph.vertices.select(
+        "page", "deg", "fanout", *[(F.lit(1.0) / n).alias(r) for r in rank_columns(n_rank)])
+    return graph, state
 
 
 def initial_from_graph(spark: SparkSession, graph_df: DataFrame, n_rank: int = 1,
@@ -259,7 +263,7 @@ def initial_from_graph(spark: SparkSession, graph_df: DataFrame, n_rank: int = 1
     pairs, vertices = out_pairs_from_graph(graph_df)
     graph = prepare(spark, pairs, vertices, min_split)
     start = graph_df.select("page", *[F.col("rank").alias(r) for r in rank_columns(n_rank)])
-    return graph, stash(start_state(graph, start, n_rank), "rank-start")[0]
+    return graph, start_state(graph, start, n_rank)
 
 
 def pagerank_from_counts(spark: SparkSession, counts: DataFrame,

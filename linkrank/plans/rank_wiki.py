@@ -53,8 +53,9 @@ def rank_wiki_corpus(spark: SparkSession, corpus: DataFrame, output_path: str,
     counts, _ = stash(link_counts(corpus), "rank-wiki-counts")
     build_adjacency(counts).write.parquet(f"{work}/outlinks")
     graph, state = rk.initial_from_counts(spark, counts, 1)
-    state.write.parquet(round_path(f"{work}/ranks", 0))
-    final = rk.iterate(graph, state, (damping,), rounds, on_round=_saving(spark, f"{work}/ranks"))
+    save = _saving(spark, f"{work}/ranks")
+    state = save(0, state)
+    final = rk.iterate(graph, state, (damping,), rounds, on_round=save)
     ranks = final.select("page", F.col("r0").alias("rank"))
     write_ranking(ranks, output_path)
     return ranks
