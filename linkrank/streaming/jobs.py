@@ -184,31 +184,64 @@ def read_rank_wiki(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- stored adjacency ---------------------------------------------------------
 
+def _merge_slices(slices: DataFrame) -> DataFrame:
+    return slices.groupBy("page").agg(F.flatten(F.collect_list("outlinks")).alias("outlinks"))
+
+
+def _snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
+    from linkrank.plans.storage import completed_rounds
+
+    return completed_rounds(spark, f"{folder}/snapshots")
+
+
+def _adjacency_view(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
+    """Newest snapshot (at or before ``upto``) plus the slices written after it."""
+    from linkrank.plans.storage import round_path
+
+    snaps = [k for k in _snapshot_ids(spark, folder) if upto is None or k <= upto]
+    slices = spark.read.parquet(f"{folder}/slices")
+    if upto is not None:
+        slices = slices.where(F.col("batch_id") <= upto)
+    if not snaps:
+        return _merge_slices(slices.select("page", "outlinks"))
+    base = spark.read.parquet(round_path(f"{folder}/snapshots", max(snaps)))
+    newer = slices.where(F.col("batch_id") > max(snaps)).select("page", "outlinks")
+    return _merge_slices(base.select("page", "outlinks").unionByName(newer))
+
+
 def start_upsert_adjacency(lines: DataFrame, folder: str, checkpoint: str,
-                           available_now: bool = False) -> StreamingQuery:
+                           available_now: bool = False, compact_every: int = 20) -> StreamingQuery:
     """Merge each batch's outlinks into a stored graph keyed by page.
 
-    Every batch writes its own slice ``folder/batch_id=n`` (``page, outlinks``
-    with the batch's non-blank targets, pages with only blank links included
-    with an empty list).  A replayed batch overwrites its slice, so it changes
-    nothing; readers merge the slices by page.
+    Every batch writes its slice ``folder/slices/batch_id=n`` (``page,
+    outlinks`` with the batch's non-blank targets; pages with only blank links
+    get an empty list).  Every ``compact_every`` batches the newest snapshot
+    and the slices after it are merged by page into
+    ``folder/snapshots/round=n``, so readers never merge more than
+    ``compact_every`` slices.  A replayed batch rewrites the same folders from
+    the same inputs, so it changes nothing.
     """
+    from linkrank.plans.storage import round_path
+
     received = arriving_corpus(lines)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         counts = link_counts(batch).where(F.col("dst").isNotNull())
         repeated = F.when(F.col("dst") != "", F.array_repeat("dst", F.col("c").cast("int")))
         slice_ = (counts.groupBy("src").agg(F.flatten(F.collect_list(repeated)).alias("outlinks"))
                   .withColumnRenamed("src", "page"))
-        slice_.write.mode("overwrite").parquet(batch_path(folder, batch_id))
+        slice_.write.mode("overwrite").parquet(batch_path(f"{folder}/slices", batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _adjacency_view(spark, folder, upto=batch_id).write.mode("overwrite").parquet(
+                round_path(f"{folder}/snapshots", batch_id))
 
     writer = received.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now).start()
 
 
 def read_adjacency(spark: SparkSession, folder: str) -> DataFrame:
-    """``page, outlinks, out_degree``: all slices merged by page."""
-    slices = spark.read.parquet(folder)
-    merged = slices.groupBy("page").agg(F.flatten(F.collect_list("outlinks")).alias("outlinks"))
+    """``page, outlinks, out_degree``: the stored graph as of the last batch."""
+    merged = _adjacency_view(spark, folder)
     return merged.select("page", "outlinks",
                          F.greatest(F.size("outlinks"), F.lit(1)).cast("bigint").alias("out_degree"))

@@ -133,7 +133,8 @@ def test_rank_and_adjacency_after_each_batch(spark, dump, tmp_path):
 
     adj_folder, adj_ck = str(tmp_path / "adj"), str(tmp_path / "ck2")
     sj.start_upsert_adjacency(_stream(spark, _inbox(tmp_path, staged, 4)), adj_folder, adj_ck,
-                              available_now=True).awaitTermination()
+                              available_now=True, compact_every=2).awaitTermination()
+    assert sorted(os.listdir(os.path.join(adj_folder, "snapshots"))) == ["round=1", "round=3"]
     stored = {r.page: sorted(r.outlinks) for r in sj.read_adjacency(spark, adj_folder).collect()}
     batch = graph.build_adjacency(graph.link_counts(_batch_corpus(spark, src)))
     assert stored == {r.page: sorted(r.outlinks) for r in batch.collect()}
