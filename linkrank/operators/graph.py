@@ -32,21 +32,26 @@ def link_counts(corpus: DataFrame, col: str = "line") -> DataFrame:
 
 
 def page_names(counts: DataFrame) -> DataFrame:
-    """Distinct names with their roles: ``name, is_title, is_source, is_target``."""
-    as_title = counts.select(F.col("src").alias("name"), F.lit(True).alias("t"),
-                             F.col("dst").isNotNull().alias("s"), F.lit(False).alias("g"))
-    as_target = counts.where(F.col("dst").isNotNull()).select(
-        F.col("dst").alias("name"), F.lit(False).alias("t"), F.lit(False).alias("s"),
-        F.lit(True).alias("g"))
-    return (as_title.unionByName(as_target).groupBy("name")
+    """Distinct names with their roles: ``name, is_title, is_source, is_target``.
+
+    Every pair row emits its title and its target in one pass, so the table
+    (and the corpus behind it) is read once.
+    """
+    as_title = F.struct(F.col("src").alias("name"), F.lit(True).alias("t"),
+                        F.col("dst").isNotNull().alias("s"), F.lit(False).alias("g"))
+    as_target = F.struct(F.col("dst").alias("name"), F.lit(False).alias("t"),
+                         F.lit(False).alias("s"), F.lit(True).alias("g"))
+    roles = (counts.select(F.explode(F.array(as_title, as_target)).alias("r"))
+             .select("r.*").where(F.col("name").isNotNull()))
+    return (roles.groupBy("name")
             .agg(F.bool_or("t").alias("is_title"), F.bool_or("s").alias("is_source"),
                  F.bool_or("g").alias("is_target")))
 
 
 def count_pages(counts: DataFrame) -> DataFrame:
     """One row ``n_pages``: exact number of distinct titles and targets."""
-    names = counts.select(F.col("src").alias("name")).unionByName(
-        counts.where(F.col("dst").isNotNull()).select(F.col("dst").alias("name")))
+    names = (counts.select(F.explode(F.array("src", "dst")).alias("name"))
+             .where(F.col("name").isNotNull()))
     return names.distinct().agg(F.count(F.lit(1)).alias("n_pages"))
 
 

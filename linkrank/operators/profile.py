@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkrank.functions import is_staging_file, link_targets
 from linkrank.functions.names import fold_name
 from linkrank.operators.extract import parse_lines
+from linkrank.operators.graph import count_pages
 
 
 def _occurrences(counts: DataFrame) -> DataFrame:
@@ -124,8 +125,7 @@ def corpus_stats(corpus: DataFrame, counts: DataFrame, ranks: DataFrame) -> Data
         .agg(F.coalesce(F.sum("c"), F.lit(0))),
         "dangling_links": nonblank.join(v.withColumnRenamed("page", "dst"), "dst", "left_anti")
         .agg(F.coalesce(F.sum("c"), F.lit(0))),
-        "n_pages": counts.select(F.col("src").alias("name")).unionByName(
-            occ.select(F.col("dst").alias("name"))).distinct().agg(F.count(F.lit(1))),
+        "n_pages": count_pages(counts),
         "ranked_pages": v.agg(F.count(F.lit(1))),
         "ranked_without_inlinks": v.join(nonblank.select(F.col("dst").alias("page")), "page",
                                          "left_anti").agg(F.count(F.lit(1))),
