@@ -40,11 +40,13 @@ def approx_page_count(corpus: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 def approx_quantiles(values: DataFrame, col: str, qs: Sequence[float],
                      accuracy: int = 10_000) -> DataFrame:
-    """``q, <col>``: one row per requested quantile (rank error about 1/accuracy)."""
+    """``q, <col>``: one row per requested quantile (rank error about 1/accuracy).
+
+    With no values at all every quantile is null.
+    """
     est = values.agg(F.percentile_approx(col, list(qs), accuracy).alias("v"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v"))
-    return est.select(F.explode(pairs).alias("p")).select(
-        F.col("p.q").alias("q"), F.col("p.v").alias(col))
+    return est.select(F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("i", "q"), "v") \
+        .select("q", F.get(F.col("v"), F.col("i")).alias(col))
 
 
 def _partition_heavy(epsilon: float):

@@ -17,7 +17,16 @@ from linkrank.operators.extract import extract_links, parse_lines
 from linkrank.operators.graph import link_counts
 from linkrank.operators.rank import pagerank_from_counts
 from linkrank.streaming.sources import arriving_corpus, corpus_rows
-from linkrank.streaming.tables import batch_path, latest_rows, log_writer, state_rows
+from linkrank.streaming.tables import (batch_path, latest_rows, log_writer, read_or_empty,
+                                       state_rows)
+
+EDGE_SCHEMA = "line_id bigint, k int, src string, dst string"
+DEGREE_SCHEMA = "page string, in_links bigint, distinct_sources bigint"
+COUNT_SCHEMA = "n_pages bigint"
+HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, lines bigint, links bigint"
+TITLE_SCHEMA = "title string, first_seen timestamp, lines bigint"
+RANK_SCHEMA = "page string, rank double, batch_id int"
+SLICE_SCHEMA = "page string, outlinks array<string>, batch_id int"
 
 LATENESS = "4 days"
 WINDOW = "1 hour"
@@ -43,7 +52,7 @@ def start_extract_links(lines: DataFrame, table: str, checkpoint: str,
 
 
 def read_extract_links(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table)
+    return read_or_empty(spark, table, EDGE_SCHEMA)
 
 
 # --- incoming link counts ---------------------------------------------------
@@ -69,7 +78,7 @@ def start_in_degrees(lines: DataFrame, table: str, checkpoint: str,
 
 
 def read_in_degrees(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, ["page"], ["in_links", "distinct_sources"])
+    return latest_rows(spark, table, ["page"], ["in_links", "distinct_sources"], DEGREE_SCHEMA)
 
 
 # --- distinct page names ----------------------------------------------------
@@ -86,7 +95,9 @@ def start_page_count(lines: DataFrame, table: str, checkpoint: str,
 
 
 def read_page_count(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, [], ["n_pages"])
+    """One row ``n_pages``; 0 before any name has arrived."""
+    latest = latest_rows(spark, table, [], ["n_pages"], COUNT_SCHEMA)
+    return latest.select(F.coalesce(F.col("n_pages"), F.lit(0)).cast("bigint").alias("n_pages"))
 
 
 # --- hourly arrivals ----------------------------------------------------------
@@ -116,9 +127,13 @@ def start_links_per_hour(lines: DataFrame, table: str, checkpoint: str,
 def read_links_per_hour(spark: SparkSession, table: str, checkpoint: str,
                         include_open: bool = True) -> DataFrame:
     """Final windows, plus (``include_open``) the windows still inside the lateness limit."""
-    final = spark.read.parquet(table).select("window_start", "window_end", "lines", "links")
+    final = read_or_empty(spark, table, HOURLY_SCHEMA)
     if not include_open:
         return final
+    from linkrank.plans.storage import path_exists
+
+    if not path_exists(spark, f"{checkpoint.rstrip('/')}/commits/0"):
+        return final
     state = state_rows(spark, checkpoint)
     values = state.select("key.*", "value.*")
     fields = values.columns
@@ -144,7 +159,7 @@ def start_first_seen_titles(lines: DataFrame, table: str, checkpoint: str,
 
 
 def read_first_seen_titles(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, ["title"], ["first_seen", "lines"])
+    return latest_rows(spark, table, ["title"], ["first_seen", "lines"], TITLE_SCHEMA)
 
 
 # --- re-ranking -----------------------------------------------------------------
@@ -177,7 +192,7 @@ def start_rank_wiki(lines: DataFrame, folder: str, checkpoint: str,
 
 def read_rank_wiki(spark: SparkSession, folder: str) -> DataFrame:
     """The most recently published ranking."""
-    rankings = spark.read.parquet(f"{folder}/ranking")
+    rankings = read_or_empty(spark, f"{folder}/ranking", RANK_SCHEMA)
     newest = rankings.agg(F.max("batch_id")).scalar()
     return rankings.where(F.col("batch_id") == newest).select("page", "rank")
 
@@ -199,7 +214,7 @@ def _adjacency_view(spark: SparkSession, folder: str, upto: int | None = None) -
     from linkrank.plans.storage import round_path
 
     snaps = [k for k in _snapshot_ids(spark, folder) if upto is None or k <= upto]
-    slices = spark.read.parquet(f"{folder}/slices")
+    slices = read_or_empty(spark, f"{folder}/slices", SLICE_SCHEMA)
     if upto is not None:
         slices = slices.where(F.col("batch_id") <= upto)
     if not snaps:

@@ -26,10 +26,22 @@ def log_writer(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows a sink holds at ``path``, or none when no batch has written yet."""
+    from linkrank.plans.storage import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
-                columns: Sequence[str]) -> DataFrame:
-    """Newest value of ``columns`` per key over a batch log (a partial aggregate)."""
-    log = spark.read.parquet(table)
+                columns: Sequence[str], schema: str) -> DataFrame:
+    """Newest value of ``columns`` per key over a batch log (a partial aggregate).
+
+    ``schema`` describes the logged rows (without ``batch_id``).
+    """
+    log = read_or_empty(spark, table, schema + ", batch_id int")
     newest = F.max_by(F.struct(*columns), F.col("batch_id")).alias("v")
     if keys:
         return log.groupBy(*keys).agg(newest).select(*keys, *[f"v.{c}" for c in columns])
