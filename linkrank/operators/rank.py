@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING, ROUNDS
-from linkrank.session import checkpoint_root, remove_own_path, shuffle_partitions, stash
+from linkrank.session import (checkpoint_root, fixed_plans, remove_own_path,
+                              shuffle_partitions, stash)
 
 # A source is split once it has more distinct targets than this, or than
 # 1/(4 x partitions) of all edges, whichever is larger.
@@ -117,18 +118,12 @@ def materialize_partitioned(df: DataFrame, parts: int, *cols: str) -> DataFrame:
     without adaptive execution; everything that reads it later is adaptive
     as usual and finds the table already partitioned by ``cols``.
     """
-    spark = df.sparkSession
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
+    with fixed_plans(df.sparkSession):
         # cached first, so that writing the checkpoint does not recompute it
         cached = df.repartition(parts, *cols).persist(StorageLevel.MEMORY_AND_DISK)
         out = cached.checkpoint(eager=True)
         cached.unpersist()
         return out
-    finally:
-        spark.conf.set(key, before)
 
 
 def loop_partitions(spark: SparkSession, edges: int) -> int:
@@ -204,27 +199,29 @@ def one_round(graph: RankGraph, state: DataFrame, dampings: Sequence[float]) ->
 def iterate(graph: RankGraph, state: DataFrame, dampings: Sequence[float], rounds: int,
             on_round: Callable[[int, DataFrame], DataFrame] | None = None,
             checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
-    """Run ``rounds`` synchronous rounds from ``state``; the result is lazy.
+    """Run ``rounds`` synchronous rounds from ``state``; returns the final state.
 
     Rounds are chained in one plan, which grows linearly (the static tables
     are reused, never the previous ranks twice).  Every ``checkpoint_every``
-    rounds the state is checkpointed reliably under the session's checkpoint
-    folder, which bounds both the plan and the work a lost executor can
-    cost.  ``on_round`` may instead replace the state after every round k
-    (for example with a saved copy read back).
+    rounds, and after the last, the state is written under the session's
+    checkpoint folder and read back, which bounds both the plan and the work
+    a lost executor can cost.  ``on_round`` may instead replace the state
+    after every round k (for example with a saved copy read back).  The
+    loop's jobs run with fixed plans (see ``fixed_plans``).
     """
     _check_damping(dampings, rounds)
     spark = graph.edges.sparkSession
     previous: str | None = None
-    for k in range(1, rounds + 1):
-        state = one_round(graph, state, dampings)
-        if on_round is not None:
-            state = on_round(k, state)
-        elif checkpoint_every and k % checkpoint_every == 0 and k < rounds:
-            state, path = stash(state, "rank-state")
-            if previous is not None:
-                remove_own_path(spark, previous)
-            previous = path
+    with fixed_plans(spark):
+        for k in range(1, rounds + 1):
+            state = one_round(graph, state, dampings)
+            if on_round is not None:
+                state = on_round(k, state)
+            elif checkpoint_every and (k % checkpoint_every == 0 or k == rounds):
+                state, path = stash(state, "rank-state")
+                if previous is not None:
+                    remove_own_path(spark, previous)
+                previous = path
     return state
 
 
@@ -294,9 +291,10 @@ def _run(graph: RankGraph, state: DataFrame, dampings: Sequence[float], rounds:
         return iterate(graph, state, dampings, rounds)
     cols = rank_columns(len(dampings))
     snapshots = [state.select("page", F.lit(0).alias("round"), *cols)]
-    for k in range(1, rounds + 1):
-        state, _ = stash(one_round(graph, state, dampings), "rank-round")
-        snapshots.append(state.select("page", F.lit(k).alias("round"), *cols))
+    with fixed_plans(graph.edges.sparkSession):
+        for k in range(1, rounds + 1):
+            state, _ = stash(one_round(graph, state, dampings), "rank-round")
+            snapshots.append(state.select("page", F.lit(k).alias("round"), *cols))
     out = snapshots[0]
     for snap in snapshots[1:]:
         out = out.unionByName(snap)
@@ -340,8 +338,9 @@ def pagerank_until_converged(spark: SparkSession, counts: DataFrame,
         x = state
         for _ in range(block - 1):
             x = one_round(graph, x, (damping,))
-        before, p1 = stash(x, "rank-converge")
-        after, p2 = stash(one_round(graph, before, (damping,)), "rank-converge")
+        with fixed_plans(spark):
+            before, p1 = stash(x, "rank-converge")
+            after, p2 = stash(one_round(graph, before, (damping,)), "rank-converge")
         rounds += block
         change = l1_change(after, before)
         if factor * change <= tolerance:

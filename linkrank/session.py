@@ -78,3 +78,28 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class fixed_plans:
+    """Run the enclosed Spark jobs without adaptive query execution.
+
+    Used around the rank loop: its tables are pre-partitioned and its hot
+    keys already split, so there is nothing for adaptive execution to change,
+    while its stage-by-stage re-planning costs time on every round.  The
+    previous setting is restored on exit.
+    """
+
+    KEY = "spark.sql.adaptive.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.before: str | None = None
+
+    def __enter__(self):
+        self.before = self.spark.conf.get(self.KEY)
+        self.spark.conf.set(self.KEY, "false")
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set(self.KEY, self.before)
+        return False
