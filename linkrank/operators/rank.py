@@ -140,23 +140,26 @@ def loop_partitions(spark: SparkSession, edges: int) -> int:
 
 def prepare(spark: SparkSession, pairs: DataFrame, vertices: DataFrame,
             min_split: int = MIN_SPLIT) -> RankGraph:
-    """Build and materialise the loop invariants (see module docstring)."""
+    """Build and materialise the loop invariants (see module docstring).
+
+    Sizes are taken from the pairs before targets outside V are dropped:
+    they bound the restricted sizes from above, so the partition count and
+    the bound on split sources hold for the edges actually kept.
+    """
     checkpoint_root(spark)
-    inner, _ = stash(pairs.join(vertices.select(F.col("page").alias("dst")), "dst", "left_semi"),
-                     "rank-edges")
-    total = inner.count()
+    per_src, _ = stash(pairs.groupBy("src").agg(F.count(F.lit(1)).alias("n")), "rank-out-sizes")
+    total = per_src.agg(F.sum("n")).first()[0] or 0
     parts = loop_partitions(spark, total)
     threshold = max(min_split, -(-total // (4 * parts)))
     # at most 4 x parts sources can exceed the threshold: a bounded broadcast
-    hot = (inner.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > threshold)
+    hot = (per_src.where(F.col("n") > threshold)
            .select(F.col("src").alias("page"),
                    F.ceil(F.col("n") / F.lit(threshold)).cast("int").alias("fanout")))
     hot, _ = stash(hot, "rank-hot-sources")
-    hot_src = F.broadcast(hot.withColumnRenamed("page", "src"))
+    inner = pairs.join(vertices.select(F.col("page").alias("dst")), "dst", "left_semi")
     salt = F.when(F.col("fanout").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("dst"), F.col("fanout")).cast("int"))
-    edges = (inner.join(hot_src, "src", "left")
+    edges = (inner.join(F.broadcast(hot.withColumnRenamed("page", "src")), "src", "left")
              .select("src", salt.alias("salt"), "dst", "c"))
     verts = (vertices.join(F.broadcast(hot), "page", "left")
              .select("page", "deg", F.coalesce(F.col("fanout"), F.lit(1)).alias("fanout")))
