@@ -24,14 +24,14 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output path already exists: {path}")
 
 
-def completed_rounds(spark: SparkSession, base: str) -> list[int]:
-    """Round numbers k of ``base/round=k`` folders whose write finished (``_SUCCESS``)."""
+def completed_rounds(spark: SparkSession, base: str, key: str = "round") -> list[int]:
+    """Numbers k of ``base/<key>=k`` folders whose write finished (``_SUCCESS``)."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return []
     done = []
     for status in fs.listStatus(p):
-        m = re.fullmatch(r"round=(\d+)", status.getPath().getName())
+        m = re.fullmatch(re.escape(key) + r"=(\d+)", status.getPath().getName())
         if m and status.isDirectory() and fs.exists(
                 spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             done.append(int(m.group(1)))

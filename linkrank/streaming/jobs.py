@@ -167,20 +167,31 @@ def read_first_seen_titles(spark: SparkSession, table: str) -> DataFrame:
 def start_rank_wiki(lines: DataFrame, folder: str, checkpoint: str,
                     available_now: bool = False, damping: float = DAMPING,
                     rounds: int = ROUNDS) -> StreamingQuery:
-    """After each batch, store its link counts and publish a fresh ranking.
-
-    ``folder/counts/batch_id=n`` keeps what every batch received (already
-    reduced to per-edge counts); ``folder/ranking/batch_id=n`` is the ranking
-    over everything received up to batch n.  A restart re-runs at most the
-    unfinished batch, which rewrites its own folders.
+    """After each batch, fold its link counts into a running total and publish a ranking.
+
+    ``folder/totals/batch_id=n`` holds the link counts of everything received
+    up to batch n (the previous total plus the batch, re-aggregated), so each
+    batch reads one table rather than every earlier batch.
+    ``folder/ranking/batch_id=n`` is the ranking over that total.  A restart
+    re-runs at most the unfinished batch, which rewrites its own folders from
+    the same inputs.
     """
     received = arriving_corpus(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        from linkrank.plans.storage import completed_rounds
+
         spark = batch.sparkSession
-        link_counts(batch).write.mode("overwrite").parquet(batch_path(f"{folder}/counts", batch_id))
-        history = spark.read.parquet(f"{folder}/counts").where(F.col("batch_id") <= batch_id)
-        totals = history.groupBy("src", "dst").agg(F.sum("c").alias("c"))
+        fresh = link_counts(batch)
+        earlier = [b for b in completed_rounds(spark, f"{folder}/totals", "batch_id")
+                   if b < batch_id]
+        if earlier:
+            previous = batch_path(f"{folder}/totals", max(earlier))
+            fresh = spark.read.parquet(previous).select("src", "dst", "c").unionByName(fresh)
+        totals_path = batch_path(f"{folder}/totals", batch_id)
+        (fresh.groupBy("src", "dst").agg(F.sum("c").alias("c"))
+         .write.mode("overwrite").parquet(totals_path))
+        totals = spark.read.parquet(totals_path)
         state = pagerank_from_counts(spark, totals, (damping,), rounds)
         (state.select("page", F.col("r0").alias("rank")).write.mode("overwrite")
          .parquet(batch_path(f"{folder}/ranking", batch_id)))
