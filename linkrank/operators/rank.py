@@ -443,3 +443,13 @@ def top_ranks(ranks: DataFrame, k: int = 100) -> DataFrame:
     top = ranks.select("page", "rank").orderBy(*rank_order()).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*rank_order())).cast("bigint")
                       .alias("position"), "page", "rank")
+
+
+def pagerank(graph: DataFrame, damping: float = DAMPING, iterations: int = ROUNDS) -> DataFrame:
+    """``page, rank``: ``iterations`` synchronous rounds over a typed link graph.
+
+    ``graph`` holds ``page, rank, outlinks`` with unique pages, for example the
+    output of ``build_link_graph`` (ranks 1/N) or a saved graph read back.
+    """
+    state = pagerank_from_graph(graph.sparkSession, graph, (damping,), iterations)
+    return state.select("page", F.col("r0").alias("rank"))

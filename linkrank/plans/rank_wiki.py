@@ -24,7 +24,7 @@ from linkrank.plans.storage import completed_rounds, require_absent, round_path
 from linkrank.sinks import link_graph_lines, write_ranking
 from linkrank.sinks.text import ranking_lines, write_ordered_text
 from linkrank.session import scratch_path, shuffle_partitions, stash
-from linkrank.sources import parse_link_graph_lines, scan_wiki_text
+from linkrank.sources import parse_link_graph_lines, read_wiki_lines
 
 
 def _saving(spark: SparkSession, base: str, first_round: int = 0):
@@ -65,7 +65,7 @@ def rank_wiki(spark: SparkSession, input_paths: str, output_path: str,
               work_dir: str | None = None, damping: float = DAMPING,
               rounds: int = ROUNDS) -> DataFrame:
     """The whole job over text dumps given as a comma-separated list of paths."""
-    return rank_wiki_corpus(spark, scan_wiki_text(spark, input_paths), output_path,
+    return rank_wiki_corpus(spark, read_wiki_lines(spark, input_paths), output_path,
                             work_dir, damping, rounds)
 
 

@@ -5,7 +5,7 @@ from linkrank.sources.wiki import (
     corpus_from_table,
     dedupe_lines,
     read_table,
-    scan_wiki_text,
+    read_wiki_lines,
     split_path_list,
 )
 from linkrank.sources.link_graph_text import parse_link_graph_lines, read_link_graph
@@ -17,6 +17,6 @@ __all__ = [
     "parse_link_graph_lines",
     "read_link_graph",
     "read_table",
-    "scan_wiki_text",
+    "read_wiki_lines",
     "split_path_list",
 ]

@@ -1,7 +1,7 @@
 """Corpus sources.
 
 A corpus is one row per line of a wiki dump.  It arrives either as text files
-(``scan_wiki_text``) or as a table that already holds the lines together with
+(``read_wiki_lines``) or as a table that already holds the lines together with
 the file they came from (``corpus_from_table``).  Both give the same rows: the
 staging files a Hadoop-style scan skips (names starting with '_' or '.') are
 left out, and a missing line reads as ''.
@@ -47,7 +47,7 @@ def split_path_list(paths: str) -> list[str]:
     return [p for p in (s.strip() for s in out) if p]
 
 
-def scan_wiki_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_wiki_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Scan files, folders or globs into ``(source_file, line)``, one row per line.
 
     ``paths`` may be one comma-separated string.  Files whose names start with

@@ -9,7 +9,7 @@ from linkrank.operators.graph import build_link_graph
 from linkrank.plans.rank_wiki import (export_ranking, rank_wiki, rerank_saved_graph,
                                       resume_pagerank)
 from linkrank.sinks import check_link_graph_lines, write_link_graph, write_ranking
-from linkrank.sources import parse_link_graph_lines, read_link_graph, scan_wiki_text
+from linkrank.sources import parse_link_graph_lines, read_link_graph, read_wiki_lines
 from linkrank.sources.wiki import split_path_list
 from tests.conftest import lines_df
 
@@ -36,7 +36,7 @@ def test_scan_skips_staging_and_decodes(spark, out_dir):
             fh.write("hidden\n")
     with gzip.open(os.path.join(second, "z.gz"), "wb") as fh:
         fh.write(b"z\n")
-    got = sorted(r.line for r in scan_wiki_text(spark, f"{first},{second}").collect())
+    got = sorted(r.line for r in read_wiki_lines(spark, f"{first},{second}").collect())
     assert got == sorted(["a", "b", "c", "", "d", "z"])
 
 

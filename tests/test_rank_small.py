@@ -126,3 +126,14 @@ def test_split_hot_sources_on_shared_tables(spark, data_root):
     assert graph.edges.select("salt").distinct().count() > 1
     assert plain.keys() == split.keys()
     assert all(split[p] == pytest.approx(plain[p], rel=1e-12) for p in plain)
+
+
+def test_pagerank_over_built_graph_matches_corpus_path(spark):
+    from linkrank.operators.graph import build_link_graph
+    from linkrank.operators.rank import pagerank
+
+    lines = GRAPHS[2][1]
+    got = {r.page: r.rank for r in pagerank(build_link_graph(lines_df(spark, lines))).collect()}
+    assert got == pytest.approx(GRAPHS[2][3], abs=1e-9)
+    with pytest.raises(ValueError):
+        pagerank(build_link_graph(lines_df(spark, lines)), damping=1.5)
