@@ -203,3 +203,20 @@ def test_rerank_and_export_saved_text(spark, out_dir):
     assert rows == [(1, 2, "B\tInfinity"), (2, 1, "A\t0.5"), (3, 3, "B\t0.1")]
     saved = spark.read.text(os.path.join(work, "round=10")).collect()
     assert len(saved) == 2 and any(r.value.startswith("B\t#!#!#<pageRank>Infinity") for r in saved)
+
+
+def test_command_line(out_dir):
+    import subprocess
+    import sys
+
+    src = os.path.join(out_dir, "dump")
+    os.makedirs(src)
+    with gzip.open(os.path.join(src, "a.txt.gz"), "wt") as fh:
+        fh.write("\n".join(CHAIN) + "\n")
+    out = os.path.join(out_dir, "ranking")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-m", "linkrank.cli", src, out,
+                    "--checkpoint-dir", os.path.join(out_dir, "ckpt")],
+                   cwd=repo, check=True, capture_output=True, timeout=600)
+    _, text = _part_lines(out)
+    assert text == ["C\t0.385875", "B\t0.2775", "A\t0.15000000000000002"]
