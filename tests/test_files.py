@@ -220,3 +220,30 @@ def test_command_line(out_dir):
                    cwd=repo, check=True, capture_output=True, timeout=600)
     _, text = _part_lines(out)
     assert text == ["C\t0.385875", "B\t0.2775", "A\t0.15000000000000002"]
+
+
+def test_rank_wiki_text_dump_matches_table_path(spark, data_root, out_dir):
+    """The shared dump written as gzip text files ranks like the table it came from.
+
+    Text files end lines at \\n and \\r, so lines holding those characters are
+    left out of both sides of the comparison.
+    """
+    from pyspark.sql import functions as F
+
+    from linkrank.jobs.common import corpus
+    from linkrank.operators.graph import link_counts
+    from linkrank.operators.rank import pagerank_from_counts
+
+    rows = corpus(spark, os.path.join(data_root, "sf0.01")).where(
+        ~F.col("line").rlike("[\\r\\n]"))
+    dump = os.path.join(out_dir, "dump")
+    rows.select("line").repartition(3).write.option("compression", "gzip").text(dump)
+    ranks = rank_wiki(spark, dump, os.path.join(out_dir, "ranking"))
+    got = {r.page: r.rank for r in ranks.collect()}
+    want = {r.page: r.r0 for r in pagerank_from_counts(spark, link_counts(rows)).collect()}
+    assert got.keys() == want.keys() and len(got) > 100
+    assert all(got[p] == pytest.approx(want[p], rel=1e-12) for p in want)
+    _, text = _part_lines(os.path.join(out_dir, "ranking"))
+    assert len(text) == len(want)
+    ordered = sorted(want.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+    assert [t.split("\t")[0] for t in text] == [p for p, _ in ordered]
