@@ -53,10 +53,13 @@ class RankGraph:
 
     ``vertices``: ``page, deg, fanout`` (hash-partitioned by page).
     ``edges``: ``src, salt, dst, c`` with dst in V (hash-partitioned by src, salt).
+    ``partitions``: the partition count of both, which every round's
+    exchanges use.
     """
 
     vertices: DataFrame
     edges: DataFrame
+    partitions: int
 
 
 def _check_damping(dampings: Sequence[float], rounds: int | None = None) -> None:
@@ -127,15 +130,14 @@ def materialize_partitioned(df: DataFrame, parts: int, *cols: str) -> DataFrame:
 
 
 def loop_partitions(spark: SparkSession, edges: int) -> int:
-    """Partitions for the loop's static tables: ``spark.sql.shuffle.partitions``,
-    or more when the edge count needs it.
+    """Partitions for the loop's static tables and every round's shuffles.
 
-    The rounds' shuffles follow this number, since they must match the
-    tables' partitioning; Spark re-shuffles a pre-partitioned table that has
-    fewer partitions than the session's shuffle setting, so it is never lower.
+    At least one per core (bounded by ``spark.sql.shuffle.partitions``), and
+    more when the edge count needs it, about ``EDGES_PER_PARTITION`` each.
     """
+    base = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     wanted = -(-edges // EDGES_PER_PARTITION)
-    return max(shuffle_partitions(spark), wanted)
+    return max(1, base, wanted)
 
 
 def prepare(spark: SparkSession, pairs: DataFrame, vertices: DataFrame,
@@ -164,7 +166,8 @@ def prepare(spark: SparkSession, pairs: DataFrame, vertices: DataFrame,
     verts = (vertices.join(F.broadcast(hot), "page", "left")
              .select("page", "deg", F.coalesce(F.col("fanout"), F.lit(1)).alias("fanout")))
     return RankGraph(vertices=materialize_partitioned(verts, parts, "page"),
-                     edges=materialize_partitioned(edges, parts, "src", "salt"))
+                     edges=materialize_partitioned(edges, parts, "src", "salt"),
+                     partitions=parts)
 
 
 # --------------------------------------------------------------------------
@@ -215,7 +218,7 @@ def iterate(graph: RankGraph, state: DataFrame, dampings: Sequence[float], round
     _check_damping(dampings, rounds)
     spark = graph.edges.sparkSession
     previous: str | None = None
-    with fixed_plans(spark):
+    with fixed_plans(spark, graph.partitions):
         for k in range(1, rounds + 1):
             state = one_round(graph, state, dampings)
             if on_round is not None:
@@ -294,7 +297,7 @@ def _run(graph: RankGraph, state: DataFrame, dampings: Sequence[float], rounds:
         return iterate(graph, state, dampings, rounds)
     cols = rank_columns(len(dampings))
     snapshots = [state.select("page", F.lit(0).alias("round"), *cols)]
-    with fixed_plans(graph.edges.sparkSession):
+    with fixed_plans(graph.edges.sparkSession, graph.partitions):
         for k in range(1, rounds + 1):
             state, _ = stash(one_round(graph, state, dampings), "rank-round")
             snapshots.append(state.select("page", F.lit(k).alias("round"), *cols))
@@ -341,7 +344,7 @@ def pagerank_until_converged(spark: SparkSession, counts: DataFrame,
         x = state
         for _ in range(block - 1):
             x = one_round(graph, x, (damping,))
-        with fixed_plans(spark):
+        with fixed_plans(spark, graph.partitions):
             before, p1 = stash(x, "rank-converge")
             after, p2 = stash(one_round(graph, before, (damping,)), "rank-converge")
         rounds += block

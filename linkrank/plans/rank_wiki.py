@@ -23,7 +23,7 @@ from linkrank.operators.graph import build_adjacency, link_counts
 from linkrank.plans.storage import completed_rounds, require_absent, round_path
 from linkrank.sinks import link_graph_lines, write_ranking
 from linkrank.sinks.text import ranking_lines, write_ordered_text
-from linkrank.session import scratch_path, shuffle_partitions, stash
+from linkrank.session import scratch_path, stash
 from linkrank.sources import parse_link_graph_lines, read_wiki_lines
 
 
@@ -117,7 +117,7 @@ def rerank_saved_graph(spark: SparkSession, lines: DataFrame, work_dir: str,
     graph_df, _ = stash(saved_graph_rows(lines), "saved-graph")
     graph, state = rk.initial_from_graph(spark, graph_df, 1)
     outlinks = rk.materialize_partitioned(graph_df.select("page", "outlinks"),
-                                          shuffle_partitions(spark), "page")
+                                          graph.partitions, "page")
 
     def save(k: int, st: DataFrame) -> DataFrame:
         st, _ = stash(st, "rerank-state")

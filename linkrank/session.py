@@ -81,25 +81,34 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 class fixed_plans:
-    """Run the enclosed Spark jobs without adaptive query execution.
+    """Run the enclosed Spark jobs without adaptive query execution, and
+    optionally with a given number of shuffle partitions.
 
     Used around the rank loop: its tables are pre-partitioned and its hot
     keys already split, so there is nothing for adaptive execution to change,
-    while its stage-by-stage re-planning costs time on every round.  The
-    previous setting is restored on exit.
+    while its stage-by-stage re-planning costs time on every round.  Pinning
+    the shuffle partitions to the loop's own count keeps every round's
+    exchanges aligned with the pre-partitioned tables whatever the session
+    setting is.  The previous settings are restored on exit.
     """
 
-    KEY = "spark.sql.adaptive.enabled"
+    AQE = "spark.sql.adaptive.enabled"
+    SHUFFLE = "spark.sql.shuffle.partitions"
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, partitions: int | None = None):
         self.spark = spark
-        self.before: str | None = None
+        self.partitions = partitions
+        self.before: dict[str, str] = {}
 
     def __enter__(self):
-        self.before = self.spark.conf.get(self.KEY)
-        self.spark.conf.set(self.KEY, "false")
+        keys = [self.AQE] + ([self.SHUFFLE] if self.partitions else [])
+        self.before = {k: self.spark.conf.get(k) for k in keys}
+        self.spark.conf.set(self.AQE, "false")
+        if self.partitions:
+            self.spark.conf.set(self.SHUFFLE, str(self.partitions))
         return self
 
     def __exit__(self, *exc):
-        self.spark.conf.set(self.KEY, self.before)
+        for key, value in self.before.items():
+            self.spark.conf.set(key, value)
         return False

@@ -3,7 +3,7 @@ and a plan that grows linearly with the number of rounds."""
 
 from linkrank.operators.graph import link_counts
 from linkrank.operators.rank import initial_from_counts, iterate, one_round
-from linkrank.session import stash
+from linkrank.session import fixed_plans, stash
 from tests.conftest import lines_df
 
 LINES = ["<title>A</title>[[B]] [[C]]", "<title>B</title>[[C]] [[X]]", "<title>C</title>[[A]]",
@@ -17,7 +17,8 @@ def _plan(df):
 def test_round_plan(spark):
     graph, state = initial_from_counts(spark, link_counts(lines_df(spark, LINES)))
     state, _ = stash(state, "plan-test-state")
-    plan = _plan(one_round(graph, state, (0.85,)))
+    with fixed_plans(spark, graph.partitions):
+        plan = _plan(one_round(graph, state, (0.85,)))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEval" not in plan
     # two exchanges per round: the rank vector and the partial sums
     assert plan.count("Exchange hashpartitioning") == 2
