@@ -36,13 +36,15 @@ def write_ordered_text(lines: DataFrame, path: str, single_file: bool) -> None:
     ``single_file`` every range partition is written by its own task and the
     part names sort in ranking order.
     """
-    spark = lines.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (lines.select("position", "text").repartitionByRange(parts, "position")
-               .sortWithinPartitions("position"))
+    rows = lines.select("position", "text")
     if not single_file:
-        ordered.select("text").write.mode("errorifexists").text(path)
+        parts = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        (rows.repartitionByRange(parts, "position").sortWithinPartitions("position")
+         .select("text").write.mode("errorifexists").text(path))
         return
+    # partition count left to adaptive execution, which may merge neighbouring
+    # ranges of a small ranking; merged ranges stay in order
+    ordered = rows.repartitionByRange("position").sortWithinPartitions("position")
     ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ordered.count()
