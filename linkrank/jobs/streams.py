@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.jobs.corpus import ARRIVED_CORPUS_CTE
 from linkrank.jobs.ranking import RANK_ROUNDS_STEPS
-from linkrank.session import scratch_path
+from linkrank.session import default_state_partitions, scratch_path
 from linkrank.streaming import jobs as sj
 from linkrank.streaming.sources import wiki_line_stream
 
@@ -26,49 +26,56 @@ def _run(query) -> None:
 def stream_extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, k, src, dst`` appended per arriving line, each line once."""
     table, ck = scratch_path(spark, "stream-links"), scratch_path(spark, "stream-links-ck")
-    _run(sj.start_extract_links(_lines(spark, data_dir), table, ck, available_now=True))
+    _run(sj.start_extract_links(_lines(spark, data_dir), table, ck, available_now=True,
+                         state_partitions=default_state_partitions(spark)))
     return sj.read_extract_links(spark, table)
 
 
 def stream_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, in_links, distinct_sources`` kept current as lines arrive."""
     table, ck = scratch_path(spark, "stream-indeg"), scratch_path(spark, "stream-indeg-ck")
-    _run(sj.start_in_degrees(_lines(spark, data_dir), table, ck, available_now=True))
+    _run(sj.start_in_degrees(_lines(spark, data_dir), table, ck, available_now=True,
+                         state_partitions=default_state_partitions(spark)))
     return sj.read_in_degrees(spark, table)
 
 
 def stream_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n_pages`` kept exact as lines arrive."""
     table, ck = scratch_path(spark, "stream-n"), scratch_path(spark, "stream-n-ck")
-    _run(sj.start_page_count(_lines(spark, data_dir), table, ck, available_now=True))
+    _run(sj.start_page_count(_lines(spark, data_dir), table, ck, available_now=True,
+                         state_partitions=default_state_partitions(spark)))
     return sj.read_page_count(spark, table)
 
 
 def stream_links_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """``window_start, window_end, lines, links`` per fetch hour, late rows included."""
     table, ck = scratch_path(spark, "stream-hourly"), scratch_path(spark, "stream-hourly-ck")
-    _run(sj.start_links_per_hour(_lines(spark, data_dir), table, ck, available_now=True))
+    _run(sj.start_links_per_hour(_lines(spark, data_dir), table, ck, available_now=True,
+                         state_partitions=default_state_partitions(spark)))
     return sj.read_links_per_hour(spark, table, ck)
 
 
 def stream_first_seen_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``title, first_seen, lines`` per title of the arriving dump."""
     table, ck = scratch_path(spark, "stream-titles"), scratch_path(spark, "stream-titles-ck")
-    _run(sj.start_first_seen_titles(_lines(spark, data_dir), table, ck, available_now=True))
+    _run(sj.start_first_seen_titles(_lines(spark, data_dir), table, ck, available_now=True,
+                         state_partitions=default_state_partitions(spark)))
     return sj.read_first_seen_titles(spark, table)
 
 
 def stream_rank_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, rank``: the ranking published after the last batch."""
     folder, ck = scratch_path(spark, "stream-rank"), scratch_path(spark, "stream-rank-ck")
-    _run(sj.start_rank_wiki(_lines(spark, data_dir), folder, ck, available_now=True))
+    _run(sj.start_rank_wiki(_lines(spark, data_dir), folder, ck, available_now=True,
+                         state_partitions=default_state_partitions(spark)))
     return sj.read_rank_wiki(spark, folder)
 
 
 def upsert_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, outlinks, out_degree``: the stored graph after all batches merged."""
     folder, ck = scratch_path(spark, "stream-adj"), scratch_path(spark, "stream-adj-ck")
-    _run(sj.start_upsert_adjacency(_lines(spark, data_dir), folder, ck, available_now=True))
+    _run(sj.start_upsert_adjacency(_lines(spark, data_dir), folder, ck, available_now=True,
+                         state_partitions=default_state_partitions(spark)))
     return sj.read_adjacency(spark, folder)
 
 

@@ -112,3 +112,35 @@ class fixed_plans:
         for key, value in self.before.items():
             self.spark.conf.set(key, value)
         return False
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """One partition per core, at most ``spark.sql.shuffle.partitions``."""
+    return max(1, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
+class shuffle_setting:
+    """Temporarily set ``spark.sql.shuffle.partitions`` (None leaves it alone).
+
+    A streaming query copies the session's settings when it starts and keeps
+    its state partition count in its checkpoint for good, so the setting only
+    needs to hold while ``start()`` runs.
+    """
+
+    KEY = "spark.sql.shuffle.partitions"
+
+    def __init__(self, spark: SparkSession, partitions: int | None):
+        self.spark = spark
+        self.partitions = partitions
+        self.before: str | None = None
+
+    def __enter__(self):
+        if self.partitions:
+            self.before = self.spark.conf.get(self.KEY)
+            self.spark.conf.set(self.KEY, str(self.partitions))
+        return self
+
+    def __exit__(self, *exc):
+        if self.before is not None:
+            self.spark.conf.set(self.KEY, self.before)
+        return False

@@ -4,6 +4,8 @@ Each ``start_*`` function wires a query and returns the running
 ``StreamingQuery``; each ``read_*`` function reads the current result from the
 sink the query maintains.  All of them keep a checkpoint folder, so a stopped
 query restarts where it left off without losing or repeating lines.
+``state_partitions`` sets a new query's state-store partitions (default: the
+session's shuffle setting); a checkpoint keeps that number for good.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from linkrank import DAMPING, ROUNDS
 from linkrank.operators.extract import extract_links, parse_lines
 from linkrank.operators.graph import link_counts
 from linkrank.operators.rank import pagerank_from_counts
+from linkrank.session import shuffle_setting
 from linkrank.streaming.sources import arriving_corpus, corpus_rows
 from linkrank.streaming.tables import (batch_path, latest_rows, log_writer, read_or_empty,
                                        state_rows)
@@ -36,10 +39,17 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None):
+    """Start a query; ``state_partitions`` fixes its state-store partitions for good."""
+    with shuffle_setting(spark, state_partitions):
+        return writer.start(path) if path is not None else writer.start()
+
+
 # --- link occurrences ------------------------------------------------------
 
 def start_extract_links(lines: DataFrame, table: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Append ``line_id, k, src, dst`` for every newly arrived line to a parquet table.
 
     The file sink commits each batch in its own log, so readers never see a
@@ -48,7 +58,7 @@ def start_extract_links(lines: DataFrame, table: str, checkpoint: str,
     edges = extract_links(arriving_corpus(lines))
     writer = (edges.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start(table)
+    return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions, table)
 
 
 def read_extract_links(spark: SparkSession, table: str) -> DataFrame:
@@ -58,7 +68,8 @@ def read_extract_links(spark: SparkSession, table: str) -> DataFrame:
 # --- incoming link counts ---------------------------------------------------
 
 def start_in_degrees(lines: DataFrame, table: str, checkpoint: str,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``page, in_links, distinct_sources`` per target current.
 
     A distinct source is counted when its (target, source) pair is first
@@ -74,7 +85,7 @@ def start_in_degrees(lines: DataFrame, table: str, checkpoint: str,
               .withColumnRenamed("dst", "page"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(log_writer(table)))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions)
 
 
 def read_in_degrees(spark: SparkSession, table: str) -> DataFrame:
@@ -84,14 +95,15 @@ def read_in_degrees(spark: SparkSession, table: str) -> DataFrame:
 # --- distinct page names ----------------------------------------------------
 
 def start_page_count(lines: DataFrame, table: str, checkpoint: str,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Keep the exact number of distinct titles and targets current."""
     parsed = parse_lines(arriving_corpus(lines))
     names = parsed.select(F.explode(F.concat(F.array("title"), F.col("targets"))).alias("name"))
     count = names.dropDuplicates(["name"]).agg(F.count(F.lit(1)).alias("n_pages"))
     writer = (count.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(log_writer(table)))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions)
 
 
 def read_page_count(spark: SparkSession, table: str) -> DataFrame:
@@ -103,7 +115,8 @@ def read_page_count(spark: SparkSession, table: str) -> DataFrame:
 # --- hourly arrivals ----------------------------------------------------------
 
 def start_links_per_hour(lines: DataFrame, table: str, checkpoint: str,
-                         available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Hourly ``lines`` and non-blank ``links`` by fetch time, each window emitted once final.
 
     Rows up to four days late still count.  Both the redelivery check and
@@ -121,7 +134,7 @@ def start_links_per_hour(lines: DataFrame, table: str, checkpoint: str,
                       "lines", "links"))
     writer = (hourly.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start(table)
+    return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions, table)
 
 
 def read_links_per_hour(spark: SparkSession, table: str, checkpoint: str,
@@ -148,14 +161,15 @@ def read_links_per_hour(spark: SparkSession, table: str, checkpoint: str,
 # --- first sighting of titles ------------------------------------------------
 
 def start_first_seen_titles(lines: DataFrame, table: str, checkpoint: str,
-                            available_now: bool = False) -> StreamingQuery:
+                            available_now: bool = False,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``title, first_seen, lines`` per title; late rows may lower first_seen."""
     parsed = parse_lines(arriving_corpus(lines))
     seen = (parsed.groupBy("title")
             .agg(F.min("fetched_at").alias("first_seen"), F.count(F.lit(1)).alias("lines")))
     writer = (seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(log_writer(table)))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions)
 
 
 def read_first_seen_titles(spark: SparkSession, table: str) -> DataFrame:
@@ -166,7 +180,8 @@ def read_first_seen_titles(spark: SparkSession, table: str) -> DataFrame:
 
 def start_rank_wiki(lines: DataFrame, folder: str, checkpoint: str,
                     available_now: bool = False, damping: float = DAMPING,
-                    rounds: int = ROUNDS) -> StreamingQuery:
+                    rounds: int = ROUNDS,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """After each batch, fold its link counts into a running total and publish a ranking.
 
     ``folder/totals/batch_id=n`` holds the link counts of everything received
@@ -198,7 +213,7 @@ def start_rank_wiki(lines: DataFrame, folder: str, checkpoint: str,
 
     writer = (received.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions)
 
 
 def read_rank_wiki(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +251,8 @@ def _adjacency_view(spark: SparkSession, folder: str, upto: int | None = None) -
 
 
 def start_upsert_adjacency(lines: DataFrame, folder: str, checkpoint: str,
-                           available_now: bool = False, compact_every: int = 20) -> StreamingQuery:
+                           available_now: bool = False, compact_every: int = 20,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Merge each batch's outlinks into a stored graph keyed by page.
 
     Every batch writes its slice ``folder/slices/batch_id=n`` (``page,
@@ -263,7 +279,7 @@ def start_upsert_adjacency(lines: DataFrame, folder: str, checkpoint: str,
                 round_path(f"{folder}/snapshots", batch_id))
 
     writer = received.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _trigger(writer, available_now).start()
+    return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions)
 
 
 def read_adjacency(spark: SparkSession, folder: str) -> DataFrame:
