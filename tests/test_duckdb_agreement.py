@@ -7,7 +7,7 @@ import pytest
 from linkrank.jobs import corpus as cj
 from linkrank.jobs import ranking as rj
 from linkrank.jobs import streams as sj
-from tests.oracle import assert_same_rows
+from tests.duckdb_compare import assert_same_rows
 
 CASES = {
     "read_wiki_lines": (cj.read_wiki_lines, cj.READ_WIKI_LINES_SQL),
