@@ -121,7 +121,7 @@ def materialize_partitioned(df: DataFrame, parts: int, *cols: str) -> DataFrame:
     without adaptive execution; everything that reads it later is adaptive
     as usual and finds the table already partitioned by ``cols``.
     """
-    with fixed_plans(df.sparkSession):
+    with fixed_plans(df.sparkSession, parts):
         # cached first, so that writing the checkpoint does not recompute it
         cached = df.repartition(parts, *cols).persist(StorageLevel.MEMORY_AND_DISK)
         out = cached.checkpoint(eager=True)

@@ -36,8 +36,10 @@ def local_session(app_name: str = "linkrank", cores: str = "*", partitions: int
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as configured on the session.
 
-    Raises when the session has none: a job that must survive executor loss
-    needs a folder every executor can reach, and only the deployment knows it.
+    On a cluster the session must name one: a job that must survive executor
+    loss needs a folder every executor can reach, and only the deployment
+    knows it.  A local session (one machine) without a setting gets a fresh
+    temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +49,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkrank-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
