@@ -2,8 +2,7 @@
 
 Intermediate tables that must survive the loss of an executor (loop state,
 saved graphs of a report) are written under the folder the cluster names in
-``spark.checkpoint.dir``.  The library reads that setting from the session and
-never falls back to a machine-local folder on its own.
+``spark.checkpoint.dir``, or under the warehouse folder where that is unset.
 """
 
 from __future__ import annotations
@@ -34,28 +33,18 @@ def local_session(app_name: str = "linkrank", cores: str = "*", partitions: int
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, as configured on the session.
+    """The shared folder for intermediate tables, as configured on the session.
 
-    On a cluster the session must name one: a job that must survive executor
-    loss needs a folder every executor can reach, and only the deployment
-    knows it.  A local session (one machine) without a setting gets a fresh
-    temporary folder.
+    ``spark.checkpoint.dir`` names it.  Where that is unset, a folder under
+    ``spark.sql.warehouse.dir`` serves: every session has that setting, and
+    executors must reach the warehouse anyway.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkrank-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(
+            configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
