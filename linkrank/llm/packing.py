@@ -31,58 +31,34 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: The vocabulary's split pattern and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
-#: Pieces of text whose ids a Python worker remembers.
-CACHE_ENTRIES = 200_000
 #: Pieces packed together; each such group leaves about one sequence part empty.
 GROUP_PIECES = 100_000
 
 
-class TokenBytes(dict):
-    """Ids of texts as little-endian 32-bit numbers, remembered by word."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self._coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                                        special_tokens=SPECIAL)
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._coder.encode(piece, allowed_special="all"), "<u4").tobytes()
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        if len(piece) < 64:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text.
-
-        No token holds a space after another character, so words that follow
-        single spaces are encoded apart and looked up.
-        """
-        words = text.replace(" ", "\0 ").split("\0")
-        if "\0" in text or "<|" in text or any(w[-1:].isspace() for w in words[:-1]):
-            return self.__missing__(text)
-        return b"".join(map(self.__getitem__, words))
-
-
 def read_ranks(folder: str) -> dict[bytes, int]:
     """The vocabulary file of ``folder``: a token and its rank on each line."""
     with open(os.path.join(folder, VOCABULARY), "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def byte_coder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """The encoder of the vocabulary; the special token's text stands for its id."""
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+
 def _piece_table(ranks, length: int):
     """Column function: ids of a text cut into pieces, as arrays of lengths and CRC-32s."""
-    coder: list[TokenBytes] = []
+    coder: list[tiktoken.Encoding] = []
 
     @F.arrow_udf("length array<int>, crc array<bigint>")
     def pieces(texts: pa.Array) -> pa.Array:
         if not coder:
-            coder.append(TokenBytes(ranks.value))
+            coder.append(byte_coder(ranks.value))
         lengths, sums = [], []
         end = np.array([END_ID], "<u4").tobytes()
         for text in texts:
-            ids = coder[0].encode(text.as_py() or "") + end
+            ids = coder[0].encode_to_numpy(text.as_py() or "", allowed_special="all")
+            ids = ids.astype("<u4").tobytes() + end
             first = len(ids) % (4 * length) or 4 * length
             cuts = [0, *range(first, len(ids) + 1, 4 * length)]
             lengths.append([(b - a) // 4 for a, b in zip(cuts, cuts[1:])])
