@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.session import stash
 from linkrank.sources import read_table
 
 #: A chunk begins at one line in so many, and has at least two lines to be removed.
@@ -38,25 +37,29 @@ def _chunks(text):
     return F.transform(F.array(F.split(text, "\n", -1)), cut)[0]
 
 
-def chunk_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``_id, at, lines, chunk``: every chunk of every text and its place."""
-    cut = docs.select(F.col(id_col).alias("_id"), F.posexplode(_chunks(F.col(text_col)))
-                      .alias("at", "parts"))
-    return cut.select("_id", "at", F.size("parts").alias("lines"),
-                      F.array_join("parts", "\n").alias("chunk"))
-
-
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_lines: int = MIN_LINES) -> DataFrame:
-    """``_id, at``: the chunks that equal an earlier one, by document id and place."""
-    chunks = (chunk_rows(docs, id_col, text_col)
-              .where((F.col("lines") >= min_lines) & F.col("chunk").rlike(r"\S"))
-              .select("_id", "at", "chunk", F.xxhash64("chunk").alias("h")))
-    counted = chunks.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
-    hashes, _ = stash(counted.where("n > 1").select("h"), "repeated-hashes")
-    found, _ = stash(chunks.join(hashes, "h"), "repeated-chunks")
-    first = found.groupBy("h", "chunk").agg(F.min(F.struct("_id", "at")).alias("first"))
-    return (found.join(first, ["h", "chunk"])
+    """``_id, at``: the chunks that equal an earlier one, by document id and place.
+
+    Hashes of all chunks are counted first, so that only texts which may repeat
+    are compared.
+    """
+    docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+
+    def chunks(texts: DataFrame, *columns: str) -> DataFrame:
+        parts = texts.select("_id", *columns, F.posexplode(_chunks(F.col("_text"))).alias("at", "parts"))
+        return parts.where(F.size("parts") >= min_lines).select(
+            "_id", "at", *columns, F.array_join("parts", "\n").alias("chunk"))
+
+    hashes = chunks(docs).where(F.col("chunk").rlike(r"\S")).select(
+        "_id", "at", F.xxhash64("chunk").alias("h"))
+    twice = hashes.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    likely = (hashes.join(twice, "h", "left_semi").groupBy(F.col("_id").alias("_likely_id"))
+              .agg(F.collect_set("at").alias("likely")))
+    found = (chunks(docs.join(likely, F.col("_id").eqNullSafe(F.col("_likely_id"))), "likely")
+             .where(F.array_contains("likely", F.col("at"))).select("_id", "at", "chunk"))
+    first = found.groupBy("chunk").agg(F.min(F.struct("_id", "at")).alias("first"))
+    return (found.join(first, "chunk")
             .where(~F.struct("_id", "at").eqNullSafe(F.col("first"))).select("_id", "at"))
 
 
@@ -68,23 +71,24 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     null.  Rows that share an id and a text count as one document, and a null
     id comes before all others.
     """
-    gone = (repeated_chunks(docs, id_col, text_col, min_lines)
+    inner = {id_col: "_id", text_col: "_text"}
+    texts = docs.select(*[F.col(c).alias(inner.get(c, c)) for c in docs.columns])
+    gone = (repeated_chunks(texts, "_id", "_text", min_lines)
             .groupBy(F.col("_id").alias("_gone_id")).agg(F.collect_set("at").alias("_gone")))
-    marked = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone_id")), "left")
+    marked = texts.join(gone, F.col("_id").eqNullSafe(F.col("_gone_id")), "left")
 
     def rest(parts):
         return F.filter(parts, lambda _, i: ~F.array_contains("_gone", i))
 
-    changed = F.transform(F.array(_chunks(F.col(text_col))), lambda parts: F.struct(
+    changed = F.transform(F.array(_chunks(F.col("_text"))), lambda parts: F.struct(
         F.array_join(F.flatten(rest(parts)), "\n").alias("text"),
         (F.size(F.flatten(parts)) - F.size(F.flatten(rest(parts)))).alias("lines")))[0]
-    whole = F.struct(F.col(text_col).alias("text"), F.lit(0).alias("lines"))
+    whole = F.struct(F.col("_text").alias("text"), F.lit(0).alias("lines"))
     marked = marked.withColumn("_kept", F.when(F.col("_gone").isNull(), whole).otherwise(changed))
-    return marked.select(*[F.col("_kept.text").alias(c) if c == text_col else F.col(c)
+    return marked.select(*[F.col("_kept.text" if c == text_col else inner.get(c, c)).alias(c)
                            for c in docs.columns], F.col("_kept.lines").alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table without passages that an earlier document already holds."""
-    return drop_repeated_lines(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "text", "removed_lines")
+    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
