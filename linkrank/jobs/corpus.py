@@ -285,3 +285,19 @@ FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
 def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page_a, page_b, a_to_b, b_to_a``: pairs of pages that link to each other."""
     return profile.reciprocal_links(graph.link_counts(corpus(spark, data_dir)))
+
+
+def link_changes_between_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``src, dst, old_links, new_links`` for page pairs whose number of links differs.
+
+    A line that was delivered again is no edit, so each line counts once.
+    """
+    def links(table: str, old: int, new: int) -> DataFrame:
+        lines = dedupe_lines(corpus(spark, data_dir, table))
+        return graph.link_counts(lines).where("dst != ''").select(
+            "src", "dst", (F.col("c") * old).alias("old_links"), (F.col("c") * new).alias("new_links"))
+
+    both = links("wiki_lines", 1, 0).unionByName(links("later_dump_lines", 0, 1))
+    return (both.groupBy("src", "dst").agg(F.sum("old_links").alias("old_links"),
+                                           F.sum("new_links").alias("new_links"))
+            .where("old_links != new_links"))

@@ -95,24 +95,30 @@ def _first_round_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``src, page, share``: first-round share along every link occurrence."""
-    return rk.rank_contributions(_first_round_graph(spark, data_dir))
+    shares = rk.contributions_from_counts(counts(spark, data_dir))
+    each = F.explode(F.sequence(F.lit(1), F.col("c")))
+    return shares.select("src", "page", "share", each.alias("k")).drop("k")
+
+
+def _first_round_sums(link_counts: DataFrame) -> DataFrame:
+    shares = rk.contributions_from_counts(link_counts)
+    return rk.sum_contributions(shares.withColumn("share", F.col("share") * F.col("c")))
 
 
 def sum_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, mass``: first-round incoming mass per target name."""
-    return rk.sum_contributions(rk.rank_contributions(_first_round_graph(spark, data_dir)))
+    return _first_round_sums(counts(spark, data_dir))
 
 
 def apply_damping(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, rank``: damped first-round ranks of every linked-to name."""
-    g = _first_round_graph(spark, data_dir)
-    return rk.apply_damping(rk.sum_contributions(rk.rank_contributions(g)))
+    return rk.apply_damping(_first_round_sums(counts(spark, data_dir)))
 
 
 def drop_dangling(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, rank``: first-round ranks of names that are source pages."""
-    g = _first_round_graph(spark, data_dir)
-    return rk.drop_dangling(rk.apply_damping(rk.sum_contributions(rk.rank_contributions(g))), g)
+    c = counts(spark, data_dir)
+    return rk.drop_dangling(rk.apply_damping(_first_round_sums(c)), rk.out_pairs_from_counts(c)[1])
 
 
 def update_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,3 +220,42 @@ def category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """``category, members, rank_total, top_page, top_rank`` per category target."""
     c = counts(spark, data_dir)
     return profile.category_ranks(c, ranks_of(rk.pagerank_from_counts(spark, c)))
+
+
+HUB_TITLES = (
+    "Index of Subjects", "List of Rivers of Norland", "Glossary of Terms",
+    "Timeline of the Vessian Era", "Outline of Ketharic Studies", "List of Settlements in Orvaine",
+    "Index of Surnames", "Calendar of Feasts", "Register of Vessels", "Atlas of the Western Shelf",
+    "Bestiary of Marrow Fen", "Catalogue of Minor Stars")
+
+
+def hub_share_by_round(spark: SparkSession, data_dir: str,
+                       hubs: tuple[str, ...] = HUB_TITLES) -> DataFrame:
+    """``round, hub_rank, total_rank, hub_share``: how much rank the hub pages hold."""
+    held = F.when(F.col("page").isin(*hubs), F.col("rank")).otherwise(0.0)
+    return (rank_by_round(spark, data_dir).groupBy("round")
+            .agg(F.sum(held).alias("hub_rank"), F.sum("rank").alias("total_rank"))
+            .withColumn("hub_share", F.col("hub_rank") / F.col("total_rank")))
+
+
+HUB_SHARE_BY_ROUND_SQL = RANK_BY_ROUND_SQL + f"""
+SELECT round::INT AS round, coalesce(sum(rank) FILTER (WHERE page IN {HUB_TITLES}), 0) AS hub_rank,
+       sum(rank) AS total_rank, hub_rank / total_rank AS hub_share
+FROM r GROUP BY round
+"""
+
+
+def rank_delta_between_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page, old_rank, new_rank, rank_change, position``: how edits moved every page's rank.
+
+    ``position`` orders pages ranked in both dumps by the size of their change.
+    """
+    old, new = (ranks_of(rk.pagerank_from_counts(spark, counts(spark, data_dir, table)))
+                for table in ("wiki_lines", "later_dump_lines"))
+    both, _ = stash(old.withColumnRenamed("rank", "old_rank").join(
+        new.withColumnRenamed("rank", "new_rank"), "page", "full")
+        .withColumn("rank_change", F.col("new_rank") - F.col("old_rank")), "rank-changes")
+    placed = rk.with_positions(both.where("rank_change IS NOT NULL"),
+                               [F.abs("rank_change").desc(), F.col("page")])
+    rest = both.where("rank_change IS NULL").withColumn("position", F.lit(None).cast("bigint"))
+    return placed.unionByName(rest).select("page", "old_rank", "new_rank", "rank_change", "position")

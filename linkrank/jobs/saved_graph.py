@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from linkrank import DAMPING
 from linkrank.jobs.common import counts
 from linkrank.operators import rank as rk
-from linkrank.operators.graph import build_adjacency
 from linkrank.plans import rank_wiki as plans
 from linkrank.session import scratch_path
 from linkrank.sinks import write_link_graph as save_link_graph
@@ -93,11 +92,11 @@ def write_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwritable_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, as_page, as_target``: graph names the text layout would corrupt."""
-    adjacency = build_adjacency(counts(spark, data_dir))
-    names = adjacency.select(F.col("page").alias("name"), F.lit(True).alias("p"),
-                             F.lit(False).alias("t")).unionByName(
-        adjacency.select(F.explode("outlinks").alias("name"), F.lit(False).alias("p"),
-                         F.lit(True).alias("t")))
+    links = counts(spark, data_dir).where(F.col("dst").isNotNull())
+    names = links.select(F.col("src").alias("name"), F.lit(True).alias("p"),
+                         F.lit(False).alias("t")).unionByName(
+        links.where("dst != ''").select(F.col("dst").alias("name"), F.lit(False).alias("p"),
+                                        F.lit(True).alias("t")))
     breaks = F.lit(False)
     for s in LAYOUT_BREAKERS:
         breaks = breaks | F.contains(F.col("name"), F.lit(s))

@@ -12,11 +12,12 @@ from linkrank.session import default_state_partitions, scratch_path
 from linkrank.streaming import jobs as sj
 from linkrank.streaming.sources import wiki_line_stream
 
-DUMP_GLOB = "wiki_lines.parquet"
+# A pattern, so that the stream finds the table whether it is one file or a folder of parts.
+DUMP_PATTERN = "wiki_lines.parque[t]"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wiki_line_stream(spark, data_dir, DUMP_GLOB)
+    return wiki_line_stream(spark, f"{data_dir.rstrip('/')}/{DUMP_PATTERN}")
 
 
 def _run(query) -> None:

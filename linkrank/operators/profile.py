@@ -64,7 +64,7 @@ def dangling_targets(counts: DataFrame) -> DataFrame:
 
 def orphan_pages(counts: DataFrame, degrees: DataFrame) -> DataFrame:
     """``page, out_degree``: sources that no non-blank occurrence points to."""
-    targets = _nonblank(counts).select(F.col("dst").alias("page"))
+    targets = _nonblank(counts).select(F.col("dst").alias("page")).distinct()
     return degrees.join(targets, "page", "left_anti").select("page", "out_degree")
 
 
@@ -127,8 +127,8 @@ def corpus_stats(corpus: DataFrame, counts: DataFrame, ranks: DataFrame) -> Data
         .agg(F.coalesce(F.sum("c"), F.lit(0))),
         "n_pages": count_pages(counts),
         "ranked_pages": v.agg(F.count(F.lit(1))),
-        "ranked_without_inlinks": v.join(nonblank.select(F.col("dst").alias("page")), "page",
-                                         "left_anti").agg(F.count(F.lit(1))),
+        "ranked_without_inlinks": v.join(nonblank.select(F.col("dst").alias("page")).distinct(),
+                                         "page", "left_anti").agg(F.count(F.lit(1))),
     }
     cols = [F.coalesce(df.scalar(), F.lit(0)).cast("bigint").alias(name)
             for name, df in figures.items()]

@@ -18,9 +18,8 @@ Plan of one round (edges never move after preparation)::
 
 Preparation collapses repeated links into ``c``, drops targets outside V once
 (instead of every round), and splits the edges of very large sources over
-several salts so that no task holds a hub's whole out-list.  The set of split
-sources is bounded by construction (at most ``4 x partitions`` rows), which is
-what makes broadcasting it safe.
+several salts so that no task holds a hub's whole out-list.  How far a source is
+split depends on its own size alone.
 """
 
 from __future__ import annotations
@@ -36,8 +35,7 @@ from linkrank import DAMPING, ROUNDS
 from linkrank.session import (checkpoint_root, fixed_plans, remove_own_path,
                               shuffle_partitions, stash)
 
-# A source is split once it has more distinct targets than this, or than
-# 1/(4 x partitions) of all edges, whichever is larger.
+# A source is split into parts of at most about so many distinct targets.
 MIN_SPLIT = 100_000
 
 # Rounds between reliable checkpoints of the rank state.
@@ -144,27 +142,26 @@ def prepare(spark: SparkSession, pairs: DataFrame, vertices: DataFrame,
             min_split: int = MIN_SPLIT) -> RankGraph:
     """Build and materialise the loop invariants (see module docstring).
 
-    Sizes are taken from the pairs before targets outside V are dropped:
-    they bound the restricted sizes from above, so the partition count and
-    the bound on split sources hold for the edges actually kept.
+    Sizes are taken from the pairs before targets outside V are dropped, so
+    they bound the restricted sizes from above.  The joins run with adaptive
+    execution, which splits the edges of a popular target; only the final
+    repartition has a fixed plan.
     """
     checkpoint_root(spark)
     per_src, _ = stash(pairs.groupBy("src").agg(F.count(F.lit(1)).alias("n")), "rank-out-sizes")
     total = per_src.agg(F.sum("n")).first()[0] or 0
     parts = loop_partitions(spark, total)
-    threshold = max(min_split, -(-total // (4 * parts)))
-    # at most 4 x parts sources can exceed the threshold: a bounded broadcast
-    hot = (per_src.where(F.col("n") > threshold)
+    hot = (per_src.where(F.col("n") > min_split)
            .select(F.col("src").alias("page"),
-                   F.ceil(F.col("n") / F.lit(threshold)).cast("int").alias("fanout")))
+                   F.ceil(F.col("n") / F.lit(min_split)).cast("int").alias("fanout")))
     hot, _ = stash(hot, "rank-hot-sources")
     inner = pairs.join(vertices.select(F.col("page").alias("dst")), "dst", "left_semi")
     salt = F.when(F.col("fanout").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("dst"), F.col("fanout")).cast("int"))
-    edges = (inner.join(F.broadcast(hot.withColumnRenamed("page", "src")), "src", "left")
-             .select("src", salt.alias("salt"), "dst", "c"))
-    verts = (vertices.join(F.broadcast(hot), "page", "left")
-             .select("page", "deg", F.coalesce(F.col("fanout"), F.lit(1)).alias("fanout")))
+    edges, _ = stash(inner.join(hot.withColumnRenamed("page", "src"), "src", "left")
+                     .select("src", salt.alias("salt"), "dst", "c"), "rank-edges")
+    verts, _ = stash(vertices.join(hot, "page", "left").select(
+        "page", "deg", F.coalesce(F.col("fanout"), F.lit(1)).alias("fanout")), "rank-vertices")
     return RankGraph(vertices=materialize_partitioned(verts, parts, "page"),
                      edges=materialize_partitioned(edges, parts, "src", "salt"),
                      partitions=parts)
@@ -231,12 +228,12 @@ def iterate(graph: RankGraph, state: DataFrame, dampings: Sequence[float], round
     return state
 
 
-def l1_change(new: DataFrame, old: DataFrame, col: str = "r0") -> float:
-    """Sum over pages of |new - old| (both states partitioned by page)."""
+def largest_change(new: DataFrame, old: DataFrame, col: str = "r0") -> float:
+    """The largest |new - old| of any page (both states partitioned by page)."""
     row = (new.select("page", F.col(col).alias("a"))
            .join(old.select("page", F.col(col).alias("b")), "page")
-           .agg(F.sum(F.abs(F.col("a") - F.col("b"))).alias("l1")).collect()[0])
-    return float(row["l1"] or 0.0)
+           .agg(F.max(F.abs(F.col("a") - F.col("b"))).alias("change")).first())
+    return float(row["change"] or 0.0)
 
 
 # --------------------------------------------------------------------------
@@ -316,16 +313,15 @@ def extrapolate(new: DataFrame, old: DataFrame, ratio: float) -> DataFrame:
 
 
 def pagerank_until_converged(spark: SparkSession, counts: DataFrame,
-                             damping: float = DAMPING, tolerance: float = 1e-7,
-                             max_rounds: int = 10_000, block: int = 5,
+                             damping: float = DAMPING, tolerance: float = 1e-6,
+                             block: int = 5,
                              min_split: int = MIN_SPLIT) -> DataFrame:
     """Iterate the round rule to its fixed point r*.
 
-    The round T is a contraction by ``d`` in the L1 norm (mass sent outside V
-    is lost), so for any ranks x, ``|T(x) - r*|_1 <= d / (1 - d) * |T(x) - x|_1``.
-    Every ``block`` rounds that bound is evaluated and the loop stops once it
-    is below ``tolerance``; every rank of T(x) is at least 1 - d, so the
-    relative error is then below tolerance / (1 - d).
+    With the round T(x) = (1 - d) + d P x, r* is the sum of (d P)^k (1 - d) over
+    all k.  If one round changes no page by more than ``tolerance * (1 - d)``,
+    the changes still to come add up to at most ``tolerance * r*`` on every
+    page.  That is tested every ``block`` rounds and holds at any graph size.
 
     Slow modes come from closed groups of pages whose mass never leaks; their
     error shrinks by a fixed ratio per round.  Once the measured ratio is
@@ -337,19 +333,17 @@ def pagerank_until_converged(spark: SparkSession, counts: DataFrame,
     if damping >= 1.0:
         raise ValueError("the fixed point needs damping < 1")
     graph, state = initial_from_counts(spark, counts, 1, min_split)
-    factor = damping / (1.0 - damping)
-    rounds, last_change, last_ratio = 0, None, None
+    last_change, last_ratio = None, None
     own: list[str] = []
-    while rounds < max_rounds:
+    while True:
         x = state
         for _ in range(block - 1):
             x = one_round(graph, x, (damping,))
         with fixed_plans(spark, graph.partitions):
             before, p1 = stash(x, "rank-converge")
             after, p2 = stash(one_round(graph, before, (damping,)), "rank-converge")
-        rounds += block
-        change = l1_change(after, before)
-        if factor * change <= tolerance:
+        change = largest_change(after, before)
+        if change <= tolerance * (1.0 - damping):
             for path in own:
                 remove_own_path(spark, path)
             return after.select("page", F.col("r0").alias("rank"))
@@ -364,7 +358,6 @@ def pagerank_until_converged(spark: SparkSession, counts: DataFrame,
         for path in own[:-1]:
             remove_own_path(spark, path)
         own = own[-1:] + [p1, p2]
-    raise RuntimeError(f"no convergence within {max_rounds} rounds")
 
 
 # --------------------------------------------------------------------------
@@ -380,6 +373,19 @@ def rank_contributions(graph: DataFrame) -> DataFrame:
     ).select("src", F.col("target").alias("page"), "share")
 
 
+def contributions_from_counts(counts: DataFrame) -> DataFrame:
+    """``src, page, share, c``: first-round shares per distinct link and its occurrences.
+
+    Works on single edges, so a hub's outlinks never meet in one row.
+    """
+    from linkrank.operators.graph import count_pages
+
+    pairs, vertices = out_pairs_from_counts(counts)
+    start = F.lit(1.0) / count_pages(counts).select(F.col("n_pages").cast("double")).scalar()
+    return pairs.join(vertices.withColumnRenamed("page", "src"), "src").select(
+        "src", F.col("dst").alias("page"), (start / F.col("deg")).alias("share"), "c")
+
+
 def sum_contributions(contributions: DataFrame) -> DataFrame:
     """``page, mass``: incoming shares summed per target (partial, then final)."""
     return contributions.groupBy("page").agg(F.sum("share").alias("mass"))

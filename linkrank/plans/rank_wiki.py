@@ -5,11 +5,11 @@
 ``rerank_saved_graph`` ten rounds from a graph saved in the text layout
 ``export_ranking``   a saved text-layout graph straight to a ranking file
 
-Saved state lives in a work folder: the static outlink lists once, and the
-ranks after every round in ``round=k`` sub-folders.  A round's folder is the
-next round's input, so the files both cut the plan's lineage and let a
-stopped run pick up where it left off; a failed round never touches the
-folders of earlier rounds.
+Saved state lives in a work folder: the links once, and the ranks after every
+round in ``round=k`` sub-folders.  A round's folder is the next round's input,
+so the files both cut the plan's lineage and let a stopped run pick up where it
+left off.  A half-written folder is passed over; its round is written again
+beside it.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from linkrank import DAMPING, ROUNDS
 from linkrank.operators import rank as rk
-from linkrank.operators.graph import build_adjacency, link_counts
-from linkrank.plans.storage import completed_rounds, require_absent, round_path
+from linkrank.operators.graph import link_counts
+from linkrank.plans.storage import free_round_path, require_absent, round_path, saved_rounds
 from linkrank.sinks import link_graph_lines, write_ranking
 from linkrank.sinks.text import ranking_lines, write_ordered_text
 from linkrank.session import scratch_path, stash
@@ -31,7 +31,7 @@ def _saving(spark: SparkSession, base: str, first_round: int = 0):
     """``on_round`` hook: write the state of round k and continue from the files."""
 
     def save(k: int, state: DataFrame) -> DataFrame:
-        path = round_path(base, first_round + k)
+        path = free_round_path(spark, base, first_round + k)
         state.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
@@ -44,23 +44,39 @@ def rank_wiki_corpus(spark: SparkSession, corpus: DataFrame, output_path: str,
     """Rank a corpus (rows with a ``line`` column) and write the ranking file.
 
     ``work_dir`` (default: a new folder under the checkpoint folder) receives
-    ``outlinks/`` after the build and ``ranks/round=k`` after every round.
-    Returns ``page, rank``.
+    ``links/`` after the build and ``ranks/round=k`` after every round.  If an
+    earlier run was stopped there, this one continues from the last round it
+    saved and does not read the corpus again.  Returns ``page, rank``.
     """
     require_absent(spark, output_path)
     work = work_dir or scratch_path(spark, "rank-wiki-work")
-    require_absent(spark, work)
-    counts, _ = stash(link_counts(corpus), "rank-wiki-counts")
-    build_adjacency(counts).write.parquet(f"{work}/outlinks")
-    graph, state = rk.initial_from_counts(spark, counts, 1)
-    save = _saving(spark, f"{work}/ranks")
-    state = save(0, state)
-    final = rk.iterate(graph, state, (damping,), rounds, on_round=save)
+    links = f"{work}/links"
+    if not saved_rounds(spark, links):
+        link_counts(corpus).write.parquet(free_round_path(spark, links, 0))
+    graph, state = rk.initial_from_counts(spark, spark.read.parquet(saved_rounds(spark, links)[0]), 1)
+    done, state = _last_saved(spark, graph, f"{work}/ranks", state)
+    save = _saving(spark, f"{work}/ranks", done)
+    if done == 0 and not saved_rounds(spark, f"{work}/ranks"):
+        state = save(0, state)
+    final = rk.iterate(graph, state, (damping,), max(0, rounds - done), on_round=save)
     ranks = final.select("page", F.col("r0").alias("rank"))
     write_ranking(ranks, output_path)
     return ranks
 
 
+def _last_saved(spark: SparkSession, graph: rk.RankGraph, base: str, state: DataFrame,
+                done: int = 0) -> tuple[int, DataFrame]:
+    """The newest saved round after ``done`` and its state, or ``done`` and ``state``.
+
+    Only ranks are taken from the files; how sources are split may have changed.
+    """
+    saved = {k: path for k, path in saved_rounds(spark, base).items() if k > done}
+    if not saved:
+        return done, state
+    newest = max(saved)
+    return newest, rk.start_state(graph, spark.read.parquet(saved[newest]), 1)
+
+
 def rank_wiki(spark: SparkSession, input_paths: str, output_path: str,
               work_dir: str | None = None, damping: float = DAMPING,
               rounds: int = ROUNDS) -> DataFrame:
@@ -81,12 +97,9 @@ def resume_pagerank(spark: SparkSession, checkpoint: DataFrame, work_dir: str,
     the ranking is written once all rounds are done.  Returns ``page, rank``.
     """
     done_before = checkpoint.agg(F.max("rounds_done")).first()[0] or 0
-    saved = [k for k in completed_rounds(spark, work_dir) if k > done_before]
-    start_round = max(saved) if saved else done_before
     graph_df = checkpoint.select("page", "rank", "outlinks")
     graph, state = rk.initial_from_graph(spark, graph_df, 1)
-    if saved:
-        state = spark.read.parquet(round_path(work_dir, start_round))
+    start_round, state = _last_saved(spark, graph, work_dir, state, done_before)
     todo = max(0, total_rounds - start_round)
     if max_new_rounds is not None:
         todo = min(todo, max_new_rounds)

@@ -38,5 +38,25 @@ def completed_rounds(spark: SparkSession, base: str, key: str = "round") -> list
     return sorted(done)
 
 
+def saved_rounds(spark: SparkSession, base: str) -> dict[int, str]:
+    """The folder of every round below ``base`` whose write finished, by round."""
+    fs, p = _fs(spark, base)
+    done = {}
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        m = re.fullmatch(r"round=(\d+)(?:\.\d+)?", status.getPath().getName())
+        if m and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done[int(m.group(1))] = status.getPath().toString()
+    return done
+
+
+def free_round_path(spark: SparkSession, base: str, k: int) -> str:
+    """A folder for round ``k``: ``round=k``, or ``round=k.1``, ... beside a half-written one."""
+    path, attempt = round_path(base, k), 0
+    while path_exists(spark, path):
+        attempt += 1
+        path = f"{round_path(base, k)}.{attempt}"
+    return path
+
+
 def round_path(base: str, k: int) -> str:
     return f"{base.rstrip('/')}/round={k}"

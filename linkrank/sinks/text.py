@@ -85,7 +85,8 @@ def check_link_graph_lines(graph: DataFrame) -> DataFrame:
     originals = link_graph_lines(graph).withColumnsRenamed(
         {"page": "_page", "rank": "_rank", "outlinks": "_outlinks"})
     parsed = parse_link_graph_lines(originals, "text")
-    same = (F.col("reason").isNull() & (F.col("page") == F.col("_page"))
+    one_line = ~F.col("text").rlike(r"[\n\r]")
+    same = (one_line & F.col("reason").isNull() & (F.col("page") == F.col("_page"))
             & (F.col("rank") == F.col("_rank")) & (F.col("outlinks") == F.col("_outlinks")))
     return parsed.select(
         F.col("_page").alias("page"), F.col("_rank").alias("rank"),

@@ -58,8 +58,9 @@ def read_wiki_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     path_list = split_path_list(paths) if isinstance(paths, str) else list(paths)
     if not path_list:
         raise ValueError("no input paths")
-    return (spark.read.text(path_list)
-            .select(F.input_file_name().alias("source_file"), F.col("value").alias("line")))
+    lines = spark.read.text(path_list).select(F.input_file_name().alias("source_file"),
+                                              F.col("value").alias("line"))
+    return lines.where(~is_staging_file("source_file"))  # the scan itself reads _a=b.txt
 
 
 def corpus_from_table(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from linkrank import DAMPING, ROUNDS
 from linkrank.operators.extract import extract_links, parse_lines
 from linkrank.operators.graph import link_counts
 from linkrank.operators.rank import pagerank_from_counts
-from linkrank.session import shuffle_setting
+from linkrank.session import remove_own_path, shuffle_setting
 from linkrank.streaming.sources import arriving_corpus, corpus_rows
 from linkrank.streaming.tables import (batch_path, latest_rows, log_writer, read_or_empty,
                                        state_rows)
@@ -192,6 +192,7 @@ def start_rank_wiki(lines: DataFrame, folder: str, checkpoint: str,
     the same inputs.
     """
     received = arriving_corpus(lines)
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         from linkrank.plans.storage import completed_rounds
@@ -206,6 +207,9 @@ def start_rank_wiki(lines: DataFrame, folder: str, checkpoint: str,
         totals_path = batch_path(f"{folder}/totals", batch_id)
         (fresh.groupBy("src", "dst").agg(F.sum("c").alias("c"))
          .write.mode("overwrite").parquet(totals_path))
+        written.append(totals_path)
+        while len(written) > 2:  # the last two cover a replay of the unfinished batch
+            remove_own_path(spark, written.pop(0))
         totals = spark.read.parquet(totals_path)
         state = pagerank_from_counts(spark, totals, (damping,), rounds)
         (state.select("page", F.col("r0").alias("rank")).write.mode("overwrite")
@@ -236,10 +240,14 @@ def _snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
 
 
 def _adjacency_view(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
-    """Newest snapshot (at or before ``upto``) plus the slices written after it."""
+    """Newest snapshot plus the slices written after it.
+
+    With ``upto``, as batch ``upto`` finds it: its own snapshot, which a replay
+    replaces, is not read.
+    """
     from linkrank.plans.storage import round_path
 
-    snaps = [k for k in _snapshot_ids(spark, folder) if upto is None or k <= upto]
+    snaps = [k for k in _snapshot_ids(spark, folder) if upto is None or k < upto]
     slices = read_or_empty(spark, f"{folder}/slices", SLICE_SCHEMA)
     if upto is not None:
         slices = slices.where(F.col("batch_id") <= upto)
