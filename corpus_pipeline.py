@@ -20,10 +20,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document already holds; drop documents left empty."""
-    cut = drop_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)
-                          ).select(*docs.columns)
+    """Cut passages that an earlier document already holds; drop documents left empty.
+
+    Only ids and texts go through the search for repeats; the other columns are
+    joined again by id.  Rows that share an id get those of one of them.
+    """
+    cut = drop_repeated_lines(docs.select("doc_id", "text")).where(F.col("text").rlike(r"\S"))
+    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    about = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct(*rest)).alias("_about"))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text"),
+               "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return cut.join(about, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
+        *[columns.get(c, F.col(f"_about.{c}")).alias(c) for c in docs.columns])
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
