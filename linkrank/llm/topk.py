@@ -5,6 +5,7 @@ For two vectors, the product of a segment of length n is at most
 ``n * (mean * mean' + deviation * deviation')``, so the statistics bound the
 score from above (the distance from below).  Coarse segments rule out most
 candidates, finer ones more, and exact scores are computed for the survivors.
+Queries go in tiles; a candidate survives a tile if any of its queries needs it.
 """
 
 from __future__ import annotations
@@ -55,15 +56,17 @@ def best_candidates(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndar
             scores = np.einsum("qd,qkd->qk", queries[rows], vectors[likely])
             scores[np.take_along_axis(own, likely, axis=1)] = -np.inf
             least = scores.min(axis=1)
-        q, c = np.nonzero((bound >= least[:, None] - slack) & ~own)
+        least = (least - slack)[:, None]
+        alive = np.flatnonzero((bound >= least).any(axis=0))
         for left, right in levels[1:]:
-            keep = np.concatenate([
-                np.einsum("nd,nd->n", left[rows][q[i:i + 100_000]], right[c[i:i + 100_000]])
-                for i in range(0, len(q), 100_000)] or [np.zeros(0)]) >= least[q] - slack
-            q, c = q[keep], c[keep]
-        score = np.concatenate([
-            np.einsum("nd,nd->n", queries[rows][q[i:i + 100_000]], vectors[c[i:i + 100_000]])
-            for i in range(0, len(q), 100_000)] or [np.zeros(0)])
+            alive = alive[(left[rows] @ right[alive].T >= least).any(axis=0)]
+        scores = queries[rows] @ vectors[alive].T
+        scores[own[:, alive]] = -np.inf
+        last = np.full(len(scores), -np.inf)
+        if len(alive) > k:
+            last = np.partition(scores, len(alive) - k, axis=1)[:, len(alive) - k]
+        q, c = np.nonzero((scores >= last[:, None]) & (scores > -np.inf))
+        score, c = scores[q, c], alive[c]
         order = np.lexsort((ids[c], -score, q))
         q, c, score = q[order], c[order], score[order]
         place = np.arange(len(q)) - np.searchsorted(q, q)
