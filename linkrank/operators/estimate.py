@@ -3,19 +3,15 @@
 * ``approx_page_count``: HyperLogLog++ over every title and target; partial
   sketches merge, so nothing but the sketches is shuffled.
 * ``approx_quantiles``: Greenwald-Khanna style ``percentile_approx``.
-* ``heavy_targets``: frequent targets with a deterministic error bound.  Each
-  partition counts its own targets exactly and keeps only those above
-  ``epsilon`` of its rows; merging the survivors underestimates any count by
-  at most ``epsilon * m`` (m = all rows), so a target above ``support`` is
-  never missed and none below ``support - epsilon`` is reported.  Only the
-  survivors (at most ``1 / epsilon`` per partition) are shuffled.
+* ``heavy_targets``: frequent targets from a frequent-items sketch, in one pass.
+  Every partition keeps a sketch of bounded size and only these are merged.
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,34 +45,19 @@ def approx_quantiles(values: DataFrame, col: str, qs: Sequence[float],
         .select("q", F.get(F.col("v"), F.col("i")).alias(col))
 
 
-def _partition_heavy(epsilon: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["value"].value_counts(sort=False)
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-        if totals is None or rows == 0:
-            return
-        kept = totals[totals > epsilon * rows]
-        yield pd.DataFrame({"value": kept.index.astype(object), "n": kept.values.astype("int64")})
-
-    return run
-
-
 def heavy_targets(values: DataFrame, col: str, support: float = 0.001,
                   epsilon: float = 0.0001) -> DataFrame:
     """``<col>, estimate`` for every value holding at least ``support`` of the rows.
 
-    Values below ``support - epsilon`` never appear; estimates are at most
-    ``epsilon`` of the rows below the true count.
+    Estimates are within ``epsilon`` of the rows of the true count, so values
+    below ``support - 2 * epsilon`` never appear.  Nulls do not count.
     """
-    if not 0 < epsilon < support:
-        raise ValueError("need 0 < epsilon < support")
-    src = values.select(F.col(col).alias("value"))
-    m = src.agg(F.count(F.lit(1)).cast("double")).scalar()
-    survivors = src.mapInPandas(_partition_heavy(epsilon), "value string, n long")
-    merged = survivors.groupBy("value").agg(F.sum("n").alias("estimate"))
-    return (merged.where(F.col("estimate") >= F.lit(support - epsilon) * m)
-            .select(F.col("value").alias(col), F.col("estimate").cast("bigint").alias("estimate")))
+    if not 0 < 2 * epsilon < support:
+        raise ValueError("need 0 < 2 * epsilon < support")
+    most = math.ceil(1 / (support - 2 * epsilon))  # so many values can reach the threshold
+    tracked = max(most, math.ceil(4 / epsilon))  # the sketch errs by less than 3 / tracked
+    found = values.select(F.col(col).alias("value")).where("value IS NOT NULL").agg(
+        F.count(F.lit(1)).alias("m"), F.expr(f"approx_top_k(value, {most}, {tracked})").alias("top"))
+    return (found.select("m", F.inline("top").alias(col, "estimate"))
+            .where(F.col("estimate") >= F.lit(support - epsilon) * F.col("m"))
+            .select(col, "estimate"))

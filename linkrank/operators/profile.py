@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from linkrank.functions import is_staging_file, link_targets
 from linkrank.functions.names import fold_name
 from linkrank.operators.extract import parse_lines
-from linkrank.operators.graph import count_pages
 
 
 def _occurrences(counts: DataFrame) -> DataFrame:
@@ -108,32 +107,35 @@ def file_stats(lines: DataFrame) -> DataFrame:
 def corpus_stats(corpus: DataFrame, counts: DataFrame, ranks: DataFrame) -> DataFrame:
     """One-row profile: lines, titles, links, pages, dangling links, ranked pages, rank sum.
 
-    Each figure is a scalar subquery over an already-reduced table, so the
-    row is assembled without joins or driver round trips.
+    One pass over the edges and one over the names with their roles.
     """
-    occ = _occurrences(counts)
-    nonblank = _nonblank(counts)
-    v = sources(counts)
-    spark = corpus.sparkSession
-    figures = {
-        "lines": corpus.agg(F.count(F.lit(1))),
-        "distinct_titles": titles(counts).agg(F.count(F.lit(1))),
-        "link_occurrences": occ.agg(F.coalesce(F.sum("c"), F.lit(0))),
-        "blank_links": occ.where(F.col("dst") == "").agg(F.coalesce(F.sum("c"), F.lit(0))),
-        "distinct_edges": nonblank.agg(F.count(F.lit(1))),
-        "self_links": nonblank.where(F.col("src") == F.col("dst"))
-        .agg(F.coalesce(F.sum("c"), F.lit(0))),
-        "dangling_links": nonblank.join(v.withColumnRenamed("page", "dst"), "dst", "left_anti")
-        .agg(F.coalesce(F.sum("c"), F.lit(0))),
-        "n_pages": count_pages(counts),
-        "ranked_pages": v.agg(F.count(F.lit(1))),
-        "ranked_without_inlinks": v.join(nonblank.select(F.col("dst").alias("page")).distinct(),
-                                         "page", "left_anti").agg(F.count(F.lit(1))),
-    }
-    cols = [F.coalesce(df.scalar(), F.lit(0)).cast("bigint").alias(name)
-            for name, df in figures.items()]
-    rank_sum = ranks.agg(F.sum("rank")).scalar().cast("double").alias("rank_sum")
-    return spark.range(1).select(*cols, rank_sum)
+    def links(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("c"))), F.lit(0))
+
+    blank = F.col("dst") == ""
+    edges = counts.agg(F.struct(
+        links(F.col("dst").isNotNull()).alias("link_occurrences"), links(blank).alias("blank_links"),
+        F.count_if(~blank).alias("distinct_edges"),
+        links(~blank & (F.col("src") == F.col("dst"))).alias("self_links")))
+    as_title = F.struct(F.col("src").alias("name"), F.lit(True).alias("title"),
+                        F.col("dst").isNotNull().alias("ranked"), F.lit(0).cast("bigint").alias("c"))
+    as_target = F.struct(F.col("dst").alias("name"), F.lit(False).alias("title"),
+                         F.lit(False).alias("ranked"), F.when(blank, 0).otherwise(F.col("c")).alias("c"))
+    names = (counts.select(F.inline(F.array(as_title, as_target))).where("name IS NOT NULL")
+             .groupBy("name").agg(F.bool_or("title").alias("title"), F.bool_or("ranked").alias("ranked"),
+                                  F.sum("c").alias("c"))
+             .agg(F.struct(F.count_if("title").alias("distinct_titles"),
+                           links(~F.col("ranked")).alias("dangling_links"),
+                           F.count(F.lit(1)).alias("n_pages"),
+                           F.count_if("ranked").alias("ranked_pages"),
+                           F.count_if(F.col("ranked") & (F.col("c") == 0))
+                           .alias("ranked_without_inlinks"))))
+    parts = corpus.sparkSession.range(1).select(
+        corpus.agg(F.count(F.lit(1))).scalar().alias("lines"), edges.scalar().alias("e"),
+        names.scalar().alias("n"), ranks.agg(F.sum("rank")).scalar().cast("double").alias("rank_sum"))
+    return parts.select("lines", "n.distinct_titles", "e.link_occurrences", "e.blank_links",
+                        "e.distinct_edges", "e.self_links", "n.dangling_links", "n.n_pages",
+                        "n.ranked_pages", "n.ranked_without_inlinks", "rank_sum")
 
 
 def reciprocal_links(counts: DataFrame) -> DataFrame:

@@ -20,14 +20,15 @@ from linkrank.operators.graph import link_counts
 from linkrank.operators.rank import pagerank_from_counts
 from linkrank.session import remove_own_path, shuffle_setting
 from linkrank.streaming.sources import arriving_corpus, corpus_rows
-from linkrank.streaming.tables import (batch_path, latest_rows, log_writer, read_or_empty,
-                                       state_rows)
+from linkrank.streaming.tables import BatchLog, batch_path, read_or_empty, state_rows
 
 EDGE_SCHEMA = "line_id bigint, k int, src string, dst string"
-DEGREE_SCHEMA = "page string, in_links bigint, distinct_sources bigint"
-COUNT_SCHEMA = "n_pages bigint"
+DEGREES = BatchLog(("page",), ("in_links", "distinct_sources"),
+                   "page string, in_links bigint, distinct_sources bigint")
+PAGE_COUNT = BatchLog((), ("n_pages",), "n_pages bigint")
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, lines bigint, links bigint"
-TITLE_SCHEMA = "title string, first_seen timestamp, lines bigint"
+TITLES = BatchLog(("title",), ("first_seen", "lines"),
+                  "title string, first_seen timestamp, lines bigint")
 RANK_SCHEMA = "page string, rank double, batch_id int"
 SLICE_SCHEMA = "page string, outlinks array<string>, batch_id int"
 
@@ -84,12 +85,12 @@ def start_in_degrees(lines: DataFrame, table: str, checkpoint: str,
                    F.sum("new_src").cast("bigint").alias("distinct_sources"))
               .withColumnRenamed("dst", "page"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(log_writer(table)))
+              .foreachBatch(DEGREES.writer(table)))
     return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions)
 
 
 def read_in_degrees(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, ["page"], ["in_links", "distinct_sources"], DEGREE_SCHEMA)
+    return DEGREES.read(spark, table)
 
 
 # --- distinct page names ----------------------------------------------------
@@ -102,13 +103,13 @@ def start_page_count(lines: DataFrame, table: str, checkpoint: str,
     names = parsed.select(F.explode(F.concat(F.array("title"), F.col("targets"))).alias("name"))
     count = names.dropDuplicates(["name"]).agg(F.count(F.lit(1)).alias("n_pages"))
     writer = (count.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(log_writer(table)))
+              .foreachBatch(PAGE_COUNT.writer(table)))
     return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions)
 
 
 def read_page_count(spark: SparkSession, table: str) -> DataFrame:
     """One row ``n_pages``; 0 before any name has arrived."""
-    latest = latest_rows(spark, table, [], ["n_pages"], COUNT_SCHEMA)
+    latest = PAGE_COUNT.read(spark, table)
     return latest.select(F.coalesce(F.col("n_pages"), F.lit(0)).cast("bigint").alias("n_pages"))
 
 
@@ -168,12 +169,12 @@ def start_first_seen_titles(lines: DataFrame, table: str, checkpoint: str,
     seen = (parsed.groupBy("title")
             .agg(F.min("fetched_at").alias("first_seen"), F.count(F.lit(1)).alias("lines")))
     writer = (seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(log_writer(table)))
+              .foreachBatch(TITLES.writer(table)))
     return _start(_trigger(writer, available_now), lines.sparkSession, state_partitions)
 
 
 def read_first_seen_titles(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, ["title"], ["first_seen", "lines"], TITLE_SCHEMA)
+    return TITLES.read(spark, table)
 
 
 # --- re-ranking -----------------------------------------------------------------
