@@ -35,9 +35,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document, that with the smallest id, of each near-duplicate group.
+
+    The ids to keep are written first: Spark then knows their size, and only
+    shuffles the texts if they are too large to broadcast.  Documents without an
+    id stay, unless each of them is near one that has an id.
+    """
+    first, _ = stash(near_duplicates(docs).where("doc_id <=> component_id")
+                     .select(F.col("doc_id").alias("_first")), "first")
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -169,10 +169,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its own columns.
 
-    Rows that share an id are all taken as often as the most taken of them.
+    Rows that share an id are all taken as often as the most taken of them.  The
+    numbers of copies are written first: Spark then knows their size, and only
+    shuffles the texts if they are too large to broadcast.
     """
-    copies = (mix_sources(docs, weights=weights).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
+    copies, _ = stash(mix_sources(docs, weights=weights).groupBy(F.col("doc_id").alias("_id"))
+                      .agg(F.max("copies").alias("_copies")).where("_copies > 0"), "copies")
     return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(*docs.columns))
