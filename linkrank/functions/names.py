@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def folded(name: str) -> str:
+    """NFC form, then lower case; white space is left alone."""
+    return unicodedata.normalize("NFC", name).lower()
+
+
 @F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
-    """NFC form, then lower case; white space is left alone."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower())
+    """``folded`` for a string column; null stays null."""
+    return names.map(lambda s: None if s is None else folded(s))

@@ -6,6 +6,7 @@ import pytest
 
 from linkrank.jobs import corpus as cj
 from linkrank.jobs import estimates as ej
+from linkrank.jobs import navigation as nav
 from linkrank.jobs import ranking as rj
 from linkrank.jobs import saved_graph as sg
 from linkrank.jobs import streams as sj
@@ -27,6 +28,7 @@ REPORTS = [
     sj.stream_extract_links, sj.stream_in_degrees, sj.stream_page_count,
     sj.stream_links_per_hour, sj.stream_first_seen_titles, sj.stream_rank_wiki,
     sj.upsert_adjacency,
+    nav.resolve_links, nav.clicks_from_index, nav.search_index,
 ]
 ONE_ROW = {"count_pages", "corpus_stats", "approx_page_count", "stream_page_count",
            "approx_in_degree_quantiles"}
