@@ -1,10 +1,11 @@
 """Remove passages of several lines that repeat across documents.
 
-Lines are grouped into chunks whose borders depend on the lines themselves: a
-rolling hash over neighbouring lines decides where a chunk begins, so a passage
-is cut alike wherever it stands.  Chunks with equal hashes are compared byte by
-byte; the first occurrence stays and all later ones go.  Only DataFrame
-functions are used.
+A rolling hash over each two neighbouring lines decides where passages begin
+and end.  A border lies wherever that hash occurs only once in the corpus, as
+nothing that repeats can cross it; longer runs are cut again where the hash is
+smaller than those beside it.  Both depend on the lines alone, so a passage is
+cut alike wherever it stands.  The chunks are then compared byte by byte; the
+first occurrence stays and all later ones go.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -14,53 +15,61 @@ from pyspark.sql import functions as F
 
 from linkrank.sources import read_table
 
-#: A chunk begins at one line in so many, and has at least two lines to be removed.
-LINES_PER_CHUNK = 2
 MIN_LINES = 2
 
 
-def _chunks(text):
-    """Column expression: the chunks of a text in order, as ``lines, chunk``.
+def _with_lines(text, use):
+    """Column expression: ``use`` of a text's lines, which are split only once."""
+    return F.transform(F.array(F.split(text, "\n", -1)), use)[0]
 
-    A chunk begins at the first line and wherever the hash of a line and the
-    one before it is a multiple of ``LINES_PER_CHUNK``.
+
+def _pair_hashes(lines):
+    return F.transform(F.slice(lines, 2, F.size(lines)), lambda line, i: F.xxhash64(F.get(lines, i), line))
+
+
+def _spans(pairs):
+    """Column expression: ``start, n`` of the chunks that repeated line pairs form.
+
+    ``pairs`` holds ``at, h`` in order.  A pair whose hash is below both its
+    neighbours' is severed, which leaves at least two lines on either side.
     """
-    def cut(lines):
-        def begins(i):
-            pair = F.xxhash64(F.get(lines, i - 1), F.get(lines, i))
-            return (i == 0) | (F.pmod(pair, F.lit(LINES_PER_CHUNK)) == 0)
+    def tied(pair, k):
+        before, after = F.get(pairs, k - 1), F.get(pairs, k + 1)
+        severed = ((before["at"] == pair["at"] - 1) & (after["at"] == pair["at"] + 1)
+                   & (pair["h"] < before["h"]) & (pair["h"] <= after["h"]))
+        return ~F.coalesce(severed, F.lit(False))
 
-        starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), begins)
-        return F.transform(F.array(starts), lambda s: F.transform(s, lambda start, i: F.slice(
-            lines, start + 1, F.coalesce(F.get(s, i + 1), F.size(lines)) - start)))[0]
+    def runs(places):
+        first = F.filter(F.transform(places, lambda at, k: F.when(
+            ~F.coalesce(F.get(places, k - 1) == at - 1, F.lit(False)), k)), lambda k: k.isNotNull())
+        return F.transform(F.array(first), lambda firsts: F.transform(firsts, lambda k, j: F.struct(
+            F.get(places, k).alias("start"),
+            (F.coalesce(F.get(firsts, j + 1), F.size(places)) - k + 1).alias("n"))))[0]
 
-    return F.transform(F.array(F.split(text, "\n", -1)), cut)[0]
+    return F.transform(F.array(F.filter(pairs, tied)["at"]), runs)[0]
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    min_lines: int = MIN_LINES) -> DataFrame:
-    """``_id, at``: the chunks that equal an earlier one, by document id and place.
+def repeated_chunks(texts: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """``_doc, _id, start, n``: lines that equal an earlier chunk, for ``_doc, _id, _text``.
 
-    Hashes of all chunks are counted first, so that only texts which may repeat
+    Hashes of line pairs are counted first, so that only texts which may repeat
     are compared.
     """
-    docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-
-    def chunks(texts: DataFrame, *columns: str) -> DataFrame:
-        parts = texts.select("_id", *columns, F.posexplode(_chunks(F.col("_text"))).alias("at", "parts"))
-        return parts.where(F.size("parts") >= min_lines).select(
-            "_id", "at", *columns, F.array_join("parts", "\n").alias("chunk"))
-
-    hashes = chunks(docs).where(F.col("chunk").rlike(r"\S")).select(
-        "_id", "at", F.xxhash64("chunk").alias("h"))
-    twice = hashes.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    likely = (hashes.join(twice, "h", "left_semi").groupBy(F.col("_id").alias("_likely_id"))
-              .agg(F.collect_set("at").alias("likely")))
-    found = (chunks(docs.join(likely, F.col("_id").eqNullSafe(F.col("_likely_id"))), "likely")
-             .where(F.array_contains("likely", F.col("at"))).select("_id", "at", "chunk"))
-    first = found.groupBy("chunk").agg(F.min(F.struct("_id", "at")).alias("first"))
-    return (found.join(first, "chunk")
-            .where(~F.struct("_id", "at").eqNullSafe(F.col("first"))).select("_id", "at"))
+    pairs = texts.select("_doc", F.posexplode(_with_lines(F.col("_text"), _pair_hashes)).alias("at", "h"))
+    twice = pairs.groupBy("h").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    likely = (pairs.join(twice, "h", "left_semi").groupBy(F.col("_doc").alias("_likely"))
+              .agg(F.sort_array(F.collect_set(F.struct("at", "h"))).alias("pairs"))
+              .select("_likely", _spans(F.col("pairs")).alias("spans")))
+    chunks = _with_lines(F.col("_text"), lambda lines: F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), s["n"].alias("n"),
+        F.array_join(F.slice(lines, s["start"] + 1, s["n"]), "\n").alias("chunk"))))
+    found = (texts.join(likely, F.col("_doc") == F.col("_likely"))
+             .select("_doc", "_id", F.inline(chunks))
+             .where((F.col("n") >= min_lines) & F.col("chunk").rlike(r"\S")))
+    place = F.struct("_id", "_doc", "start")
+    first = found.groupBy("chunk").agg(F.min(place).alias("first"))
+    return (found.join(first, "chunk").where(~place.eqNullSafe(F.col("first")))
+            .select("_doc", "_id", "start", "n"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -72,21 +81,29 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     id comes before all others.
     """
     inner = {id_col: "_id", text_col: "_text"}
-    texts = docs.select(*[F.col(c).alias(inner.get(c, c)) for c in docs.columns])
-    gone = (repeated_chunks(texts, "_id", "_text", min_lines)
-            .groupBy(F.col("_id").alias("_gone_id")).agg(F.collect_set("at").alias("_gone")))
-    marked = texts.join(gone, F.col("_id").eqNullSafe(F.col("_gone_id")), "left")
-
-    def rest(parts):
-        return F.filter(parts, lambda _, i: ~F.array_contains("_gone", i))
-
-    changed = F.transform(F.array(_chunks(F.col("_text"))), lambda parts: F.struct(
-        F.array_join(F.flatten(rest(parts)), "\n").alias("text"),
-        (F.size(F.flatten(parts)) - F.size(F.flatten(rest(parts)))).alias("lines")))[0]
-    whole = F.struct(F.col("_text").alias("text"), F.lit(0).alias("lines"))
-    marked = marked.withColumn("_kept", F.when(F.col("_gone").isNull(), whole).otherwise(changed))
-    return marked.select(*[F.col("_kept.text" if c == text_col else inner.get(c, c)).alias(c)
-                           for c in docs.columns], F.col("_kept.lines").alias("removed_lines"))
+    texts = docs.select(*[F.col(c).alias(inner.get(c, c)) for c in docs.columns],
+                        F.xxhash64(id_col, text_col).alias("_doc"))
+    gone = (repeated_chunks(texts.select("_doc", "_id", "_text"), min_lines)
+            .groupBy(F.col("_doc").alias("_gone_doc"))
+            .agg(F.sort_array(F.collect_set(F.struct("start", "n", "_id"))).alias("_gone")))
+    marked = texts.join(gone, F.col("_doc") == F.col("_gone_doc"), "left").withColumn(
+        "_gone", F.filter("_gone", lambda g: g["_id"].eqNullSafe(F.col("_id"))))
+
+    def rest(lines):
+        """The lines before, between and after the chunks that go."""
+        def piece(k):
+            last = F.get("_gone", k - 1)
+            start = F.coalesce(last["start"] + last["n"], F.lit(0))
+            end = F.coalesce(F.get("_gone", k)["start"], F.size(lines))
+            return F.slice(lines, start + 1, end - start)
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size("_gone")), piece))
+
+    removed = F.aggregate("_gone", F.lit(0), lambda total, g: total + g["n"])
+    columns = {id_col: F.col("_id"), text_col: F.when(F.col("_gone").isNull(), F.col("_text")).otherwise(
+        F.array_join(_with_lines(F.col("_text"), rest), "\n"))}
+    return marked.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns],
+                         F.coalesce(removed, F.lit(0)).alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

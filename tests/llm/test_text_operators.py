@@ -156,8 +156,18 @@ def test_line_dedup_keeps_first_passage(spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(table).collect()}
     assert [got[i].text for i in (1, 4, 5, 6)] == [dict(rows)[i] for i in (1, 4, 5, 6)]
-    assert got[2].removed_lines >= 6 and got[2].text.startswith("other\nstart\n")
-    assert got[2].removed_lines + got[2].text.count("\n") == dict(rows)[2].count("\n")
+    assert got[2].text == "other\nstart\nfinish" and got[3].text == ""
+    assert [got[i].removed_lines for i in (1, 2, 3)] == [0, passage.count("\n") + 1, passage.count("\n") + 1]
+
+
+def test_line_dedup_finds_short_passages_and_keeps_single_lines(spark):
+    rows = [(1, "a\nshared one\nshared two\nb"), (2, "shared one\nshared two"), (2, "c\nshared two\nd"),
+            (3, "c\nd\nshared one\nx\nshared one\nshared two"), (None, "e\nf"), (4, "e\nf\ng\ne\nf")]
+    table = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id bigint, text string, n int")
+    got = [(r.doc_id, r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(table).collect()]
+    want = [(1, rows[0][1], 0), (2, "", 2), (2, rows[2][1], 0), (3, "c\nd\nshared one\nx", 2),
+            (None, "e\nf", 0), (4, "g", 4)]
+    assert sorted(got, key=str) == sorted(want, key=str)
 
 
 def test_quality_statistics(docs, spark):
