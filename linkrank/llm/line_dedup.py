@@ -53,7 +53,8 @@ def repeated_chunks(texts: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """``_doc, _id, start, n``: lines that equal an earlier chunk, for ``_doc, _id, _text``.
 
     Hashes of line pairs are counted first, so that only texts which may repeat
-    are compared.
+    are compared.  The comparison brings chunks together once; their places then
+    need no more than a digest that is known to stand for a single chunk.
     """
     pairs = texts.select("_doc", F.posexplode(_with_lines(F.col("_text"), _pair_hashes)).alias("at", "h"))
     twice = pairs.groupBy("h").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
@@ -65,10 +66,13 @@ def repeated_chunks(texts: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         F.array_join(F.slice(lines, s["start"] + 1, s["n"]), "\n").alias("chunk"))))
     found = (texts.join(likely, F.col("_doc") == F.col("_likely"))
              .select("_doc", "_id", F.inline(chunks))
-             .where((F.col("n") >= min_lines) & F.col("chunk").rlike(r"\S")))
+             .where((F.col("n") >= min_lines) & F.col("chunk").rlike(r"\S"))
+             .withColumn("digest", F.md5("chunk")))
     place = F.struct("_id", "_doc", "start")
-    first = found.groupBy("chunk").agg(F.min(place).alias("first"))
-    return (found.join(first, "chunk").where(~place.eqNullSafe(F.col("first")))
+    first = (found.groupBy("digest", "chunk").agg(F.min(place).alias("first"))
+             .groupBy("digest").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("texts"))
+             .where("texts = 1"))
+    return (found.join(first, "digest").where(~place.eqNullSafe(F.col("first")))
             .select("_doc", "_id", "start", "n"))
 
 
