@@ -1,11 +1,12 @@
 """Remove passages of several lines that repeat across documents.
 
-A rolling hash over each two neighbouring lines decides where passages begin
-and end.  A border lies wherever that hash occurs only once in the corpus, as
-nothing that repeats can cross it; longer runs are cut again where the hash is
-smaller than those beside it.  Both depend on the lines alone, so a passage is
-cut alike wherever it stands.  The chunks are then compared byte by byte; the
-first occurrence stays and all later ones go.  Only DataFrame functions are used.
+A rolling hash over each two neighbouring lines finds the places where a pair of
+lines stands again.  The first occurrence of a pair stays and all later ones go,
+whatever stands around them; a passage goes as the pairs it consists of.  So no
+two neighbouring lines of a document are left that an earlier one holds too, and
+each line that goes still stands in an earlier place.  Hashes are trusted only if
+a byte by byte comparison shows that they stand for a single line.  Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
@@ -23,57 +24,45 @@ def _with_lines(text, use):
     return F.transform(F.array(F.split(text, "\n", -1)), use)[0]
 
 
-def _pair_hashes(lines):
-    return F.transform(F.slice(lines, 2, F.size(lines)), lambda line, i: F.xxhash64(F.get(lines, i), line))
+def _windows(text, n):
+    """Column expression: the hashes of each ``n`` neighbouring lines, as ``h0, h1, ...``."""
+    def hashed(lines):
+        return F.transform(F.array(F.transform(lines, lambda line: F.xxhash64(line))), lambda hashes: F.transform(
+            F.slice(hashes, n, F.size(hashes)),
+            lambda _, at: F.struct(*[F.get(hashes, at + k).alias(f"h{k}") for k in range(n)])))[0]
 
+    return _with_lines(text, hashed)
 
-def _spans(pairs):
-    """Column expression: ``start, n`` of the chunks that repeated line pairs form.
 
-    ``pairs`` holds ``at, h`` in order.  A pair whose hash is below both its
-    neighbours' is severed, which leaves at least two lines on either side.
-    """
-    def tied(pair, k):
-        before, after = F.get(pairs, k - 1), F.get(pairs, k + 1)
-        severed = ((before["at"] == pair["at"] - 1) & (after["at"] == pair["at"] + 1)
-                   & (pair["h"] < before["h"]) & (pair["h"] <= after["h"]))
-        return ~F.coalesce(severed, F.lit(False))
-
-    def runs(places):
-        first = F.filter(F.transform(places, lambda at, k: F.when(
-            ~F.coalesce(F.get(places, k - 1) == at - 1, F.lit(False)), k)), lambda k: k.isNotNull())
-        return F.transform(F.array(first), lambda firsts: F.transform(firsts, lambda k, j: F.struct(
-            F.get(places, k).alias("start"),
-            (F.coalesce(F.get(firsts, j + 1), F.size(places)) - k + 1).alias("n"))))[0]
-
-    return F.transform(F.array(F.filter(pairs, tied)["at"]), runs)[0]
+def _spans(places, n):
+    """Column expression: ``start, n`` of the runs that overlapping windows of ``n`` lines form."""
+    firsts = F.filter(F.transform(places, lambda at, k: F.when(
+        ~F.coalesce(F.get(places, k - 1) > at - n, F.lit(False)), k)), lambda k: k.isNotNull())
+    return F.transform(F.array(firsts), lambda firsts: F.transform(firsts, lambda k, j: F.struct(
+        F.get(places, k).alias("start"),
+        (F.get(places, F.coalesce(F.get(firsts, j + 1), F.size(places)) - 1) - F.get(places, k) + n)
+        .alias("n"))))[0]
 
 
-def repeated_chunks(texts: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``_doc, _id, start, n``: lines that equal an earlier chunk, for ``_doc, _id, _text``.
+def repeated_windows(texts: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """``_doc, _id, at``: where ``min_lines`` lines begin that stand earlier too, for ``_doc, _id, _text``.
 
-    Hashes of line pairs are counted first, so that only texts which may repeat
-    are compared.  The comparison brings chunks together once; their places then
-    need no more than a digest that is known to stand for a single chunk.
+    Lines that overlap their own first occurrence, as in a run of equal lines, do
+    not count.
     """
-    pairs = texts.select("_doc", F.posexplode(_with_lines(F.col("_text"), _pair_hashes)).alias("at", "h"))
-    twice = pairs.groupBy("h").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    likely = (pairs.join(twice, "h", "left_semi").groupBy(F.col("_doc").alias("_likely"))
-              .agg(F.sort_array(F.collect_set(F.struct("at", "h"))).alias("pairs"))
-              .select("_likely", _spans(F.col("pairs")).alias("spans")))
-    chunks = _with_lines(F.col("_text"), lambda lines: F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), s["n"].alias("n"),
-        F.array_join(F.slice(lines, s["start"] + 1, s["n"]), "\n").alias("chunk"))))
-    found = (texts.join(likely, F.col("_doc") == F.col("_likely"))
-             .select("_doc", "_id", F.inline(chunks))
-             .where((F.col("n") >= min_lines) & F.col("chunk").rlike(r"\S"))
-             .withColumn("digest", F.md5("chunk")))
-    place = F.struct("_id", "_doc", "start")
-    first = (found.groupBy("digest", "chunk").agg(F.min(place).alias("first"))
-             .groupBy("digest").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("texts"))
-             .where("texts = 1"))
-    return (found.join(first, "digest").where(~place.eqNullSafe(F.col("first")))
-            .select("_doc", "_id", "start", "n"))
+    keys = [f"h{k}" for k in range(min_lines)]
+    windows = (texts.select("_doc", "_id", F.posexplode(_windows(F.col("_text"), min_lines)).alias("at", "w"))
+               .select("_doc", "_id", "at", "w.*"))
+    first = (windows.groupBy(*keys).agg(F.min(F.struct("_id", "_doc", "at")).alias("first"),
+                                        F.count(F.lit(1)).alias("times")).where("times > 1").drop("times"))
+    unsure = (texts.select(F.explode(F.split("_text", "\n", -1)).alias("line")).distinct()
+              .groupBy(F.xxhash64("line").alias("h")).agg(F.count(F.lit(1)).alias("lines"))
+              .where("lines > 1").select("h"))
+    for key in keys:
+        first = first.join(unsure.withColumnRenamed("h", key), key, "left_anti")
+    same = (F.col("_doc") == F.col("first._doc")) & F.col("_id").eqNullSafe(F.col("first._id"))
+    return (windows.join(first, keys).where(~same | (F.col("at") >= F.col("first.at") + min_lines))
+            .select("_doc", "_id", "at"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -82,19 +71,22 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Every document stays, if need be with an empty text; a null text stays
     null.  Rows that share an id and a text count as one document, and a null
-    id comes before all others.
+    id comes before all others.  Blank lines go only as part of a passage.
     """
     inner = {id_col: "_id", text_col: "_text"}
     texts = docs.select(*[F.col(c).alias(inner.get(c, c)) for c in docs.columns],
                         F.xxhash64(id_col, text_col).alias("_doc"))
-    gone = (repeated_chunks(texts.select("_doc", "_id", "_text"), min_lines)
-            .groupBy(F.col("_doc").alias("_gone_doc"))
-            .agg(F.sort_array(F.collect_set(F.struct("start", "n", "_id"))).alias("_gone")))
-    marked = texts.join(gone, F.col("_doc") == F.col("_gone_doc"), "left").withColumn(
-        "_gone", F.filter("_gone", lambda g: g["_id"].eqNullSafe(F.col("_id"))))
+    gone = (repeated_windows(texts.select("_doc", "_id", "_text"), min_lines)
+            .groupBy(F.col("_doc").alias("_gone_doc"), F.col("_id").alias("_gone_id"))
+            .agg(F.sort_array(F.collect_set("at")).alias("_at"))
+            .select("_gone_doc", "_gone_id", _spans(F.col("_at"), min_lines).alias("_spans")))
+    said = _with_lines(F.col("_text"), lambda lines: F.filter("_spans", lambda s: F.exists(
+        F.slice(lines, s["start"] + 1, s["n"]), lambda line: line.rlike(r"\S"))))
+    marked = texts.join(gone, (F.col("_doc") == F.col("_gone_doc")) & F.col("_id").eqNullSafe(F.col("_gone_id")),
+                        "left").withColumn("_gone", said)
 
     def rest(lines):
-        """The lines before, between and after the chunks that go."""
+        """The lines before, between and after the passages that go."""
         def piece(k):
             last = F.get("_gone", k - 1)
             start = F.coalesce(last["start"] + last["n"], F.lit(0))

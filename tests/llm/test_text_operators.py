@@ -170,6 +170,15 @@ def test_line_dedup_finds_short_passages_and_keeps_single_lines(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_line_dedup_cuts_passages_whose_surroundings_repeat_too(spark):
+    passage = "first shared\n\n\n\nsecond shared\nthird shared"
+    rows = [(1, f"a\nb\n{passage}\nc\nd"), (2, f"e\n\n\n\nf\n{passage}\ng\nh"), (4, "i\ni\ni"), (5, "i\ni")]
+    rows.append((3, rows[1][1]))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("e\n\n\n\nf\ng\nh", 6), 3: ("", 13), 4: ("i\ni\ni", 0), 5: ("", 2)}
+
+
 def test_quality_statistics(docs, spark):
     labels = spark.createDataFrame([(i, int(i < 9)) for i in range(1, 13)], "doc_id bigint, quality int")
     got = {r.doc_id: r for r in quality.quality_report(docs, labels).collect()}
