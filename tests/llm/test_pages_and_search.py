@@ -57,6 +57,26 @@ def test_quotations_rebuild_conversations(spark):
                    4: (1, 3, 2, "Good."), 5: (5, None, 0, "Hello."), 6: (6, None, 0, None)}
 
 
+def test_replies_to_common_messages_stay_in_their_conversation(spark):
+    rows = [(1, "Where is the key?"), (2, "Who has the map?"), (3, "> Where is the key?\nThanks!"),
+            (4, "> Who has the map?\nThanks!"), (5, "> > Who has the map?\n> Thanks!\nWelcome!"),
+            (6, "> > Where is the key?\n> Thanks!\nWelcome!"),
+            (7, "> > > Who has the map?\n> > Thanks!\n> Welcome!\nBye."),
+            (10, "Hello\nAnn"), (11, "Hello\nBob"), (12, "Bye now\nAnn"), (13, "> Hello\n> Ann\nHi Ann."),
+            (20, "Ping"), (21, "> Ping\nPong one"), (22, "Ping"), (23, "> Ping\nPong two"), (24, "Ping")]
+    got = {r.message_id: (r.conversation_id, r.parent_id) for r in quotations.conversations_from_quotes(
+        spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
+    replies = {3: (1, 1), 4: (2, 2), 5: (2, 4), 6: (1, 3), 7: (2, 5), 13: (10, 10), 21: (20, 20), 23: (22, 22)}
+    assert got == {i: replies.get(i, (i, None)) for i, _ in rows}
+
+
+def test_long_conversations_are_followed_to_their_first_message(spark):
+    rows = [(1, "message 1"), (50, "alone")] + [(i, f"> message {i - 1}\nmessage {i}") for i in range(2, 40)]
+    got = {r.message_id: (r.conversation_id, r.depth) for r in quotations.conversations_from_quotes(
+        spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
+    assert got == {i: (1, i - 1) for i in range(1, 40)} | {50: (50, 0)}
+
+
 def test_top_inner_products_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     base = draw.integers(-30, 30, (150, 10)).astype(float)
