@@ -39,11 +39,16 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     The ids to keep are written first: Spark then knows their size, and only
     shuffles the texts if they are too large to broadcast.  Documents without an
-    id stay, unless each of them is near one that has an id.
+    id stay, unless each of them is near one that has an id.  Of rows that share
+    both id and text one stays; only the texts of ids that repeat are compared.
     """
     first, _ = stash(near_duplicates(docs).where("doc_id <=> component_id")
                      .select(F.col("doc_id").alias("_first")), "first")
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    again, _ = stash(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                     .select("doc_id"), "again")
+    return kept.join(again, "doc_id", "left_anti").unionByName(
+        kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,3 +12,11 @@ def test_near_duplicate_removal_keeps_documents_without_an_id(spark):
     kept = near_duplicate_removal(spark, docs, "")
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.source) for r in kept.collect()} == {(1, "a"), (None, "c"), (3, None)}
+
+
+def test_near_duplicate_removal_keeps_one_of_repeated_rows(spark):
+    text, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("word", "term"))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, other), (3, text + " end"), (None, None)],
+                                 "doc_id bigint, text string")
+    kept = near_duplicate_removal(spark, docs, "").collect()
+    assert sum(r.doc_id == 1 for r in kept) == 1 and len(kept) == len(set(kept))
