@@ -28,7 +28,8 @@ from linkrank.sources import read_table
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Encodings of the latest units are remembered: twice so many, each of so many characters at most.
-_REMEMBERED, _SHORT = 200_000, 40
+_REMEMBERED, _SHORT = 400_000, 40
+_NEVER = float("-inf")
 
 
 def read_model(tokenizer_dir: str | None = None) -> bytes:
@@ -77,14 +78,17 @@ class PieceCoder:
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best-scored neighbours first."""
-        parts = list(text)
-        while True:
-            joint = [(self.scores[a + b], -i) for i, (a, b) in enumerate(pairwise(parts))
-                     if a + b in self.scores]
-            if not joint:
-                return parts
-            i = -max(joint)[1]
+        parts, score = list(text), self.scores.get
+        joint = [score(a + b, _NEVER) for a, b in pairwise(parts)]
+        while joint and (best := max(joint)) > _NEVER:
+            i = joint.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del joint[i]
+            if i:
+                joint[i - 1] = score(parts[i - 1] + parts[i], _NEVER)
+            if i < len(joint):
+                joint[i] = score(parts[i] + parts[i + 1], _NEVER)
+        return parts
 
     def fits(self, before: str, piece: str) -> bool:
         """Whether merging the text of two neighbours gives these two again."""
@@ -100,18 +104,20 @@ class PieceCoder:
         """The pieces of a normalised text; characters outside the vocabulary stand alone."""
         # of the matches that start at one place the longest ends last and stays in the dict
         last_of = {last - more: last for last, more in self._matches.iter(text)}
-        failed = bytearray(len(text) // 8 + 1)
+        failed, any_failed = bytearray(len(text) // 8 + 1), False
         pieces, before, at = [], "", 0
+        longest_fit, size = self.longest_fit, len(text)
         piece = text[:last_of.get(0, 0) + 1]
-        while at < len(text):
-            piece = self.longest_fit(before, piece)
+        while at < size:
+            piece = longest_fit(before, piece)
             end = at + len(piece)
             if not piece:
                 failed[at >> 3] |= 1 << (at & 7)
+                any_failed = True
                 last = pieces.pop()
                 at -= len(last)
                 before, piece = pieces[-1] if pieces else "", self.shorter.get(last, "")
-            elif failed[end >> 3] >> (end & 7) & 1:
+            elif any_failed and failed[end >> 3] >> (end & 7) & 1:
                 piece = self.shorter.get(piece, "")
             else:
                 pieces.append(piece)
