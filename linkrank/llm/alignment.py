@@ -28,7 +28,7 @@ from linkrank.session import stash
 from linkrank.sources import read_table
 
 #: Texts are aligned together up to so many bytes; a longer text is aligned alone.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Tokens of A in one stretch of a long text.
 _STRETCH = 256
 
