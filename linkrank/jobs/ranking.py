@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank import DAMPING, ROUNDS
 from linkrank.jobs.common import corpus, counts, ranks_of
-from linkrank.operators import graph, profile
+from linkrank.operators import graph, profile, settled
 from linkrank.operators import rank as rk
 from linkrank.plans.rank_wiki import rank_wiki_corpus
 from linkrank.jobs.corpus import CORPUS_CTE
@@ -171,6 +171,18 @@ def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.pagerank_until_converged(spark, counts(spark, data_dir), DAMPING)
 
 
+def personal_ranks(spark: SparkSession, data_dir: str,
+                   starts: tuple[str, ...] = ("Glossary of Terms", "Catalogue of Minor Stars")) -> DataFrame:
+    """``page, rank``: the pages that matter to a reader who starts from these pages."""
+    return settled.personal_ranks(spark, counts(spark, data_dir), starts)
+
+
+def rank_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page, old_rank, rank``: settled ranks of the later dump, continued from saved ones."""
+    saved, _ = stash(rk.pagerank_until_converged(spark, counts(spark, data_dir)), "settled-ranks")
+    return settled.ranks_after_edits(spark, counts(spark, data_dir, "later_dump_lines"), saved)
+
+
 def pagerank_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, damping, rank``: ten-round ranks for d in 0.5, 0.85, 0.95, in one loop."""
     state = rk.pagerank_from_counts(spark, counts(spark, data_dir), SWEEP_DAMPINGS, ROUNDS)

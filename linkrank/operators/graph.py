@@ -26,8 +26,12 @@ from linkrank.operators.extract import parse_lines
 
 def link_counts(corpus: DataFrame, col: str = "line") -> DataFrame:
     """``(src, dst, c)``: occurrences per distinct pair; null ``dst`` marks link-less lines."""
-    parsed = parse_lines(corpus, col)
-    return (parsed.select(F.col("title").alias("src"), F.explode_outer("targets").alias("dst"))
+    return count_links(parse_lines(corpus, col))
+
+
+def count_links(pages: DataFrame, links: str = "targets") -> DataFrame:
+    """``link_counts`` of rows that already hold a ``title`` and an array of link targets."""
+    return (pages.select(F.col("title").alias("src"), F.explode_outer(links).alias("dst"))
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c")))
 
 

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from typing import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING, ROUNDS
@@ -182,8 +182,13 @@ def start_state(graph: RankGraph, start: DataFrame, n_rank: int) -> DataFrame:
             .select("page", "deg", "fanout", *cols))
 
 
-def one_round(graph: RankGraph, state: DataFrame, dampings: Sequence[float]) -> DataFrame:
-    """Apply the round rule once for each damping factor, side by side."""
+def one_round(graph: RankGraph, state: DataFrame, dampings: Sequence[float],
+              own: Column | None = None) -> DataFrame:
+    """Apply the round rule once for each damping factor, side by side.
+
+    ``own`` is the rank that a page has without any links to it, an expression
+    over ``page``; by default 1 - d for every page.
+    """
     cols = rank_columns(len(dampings))
     send = state.select(
         F.col("page").alias("src"),
@@ -195,7 +200,8 @@ def one_round(graph: RankGraph, state: DataFrame, dampings: Sequence[float]) ->
             .withColumnRenamed("dst", "page"))
     return graph.vertices.join(sums.hint("shuffle_hash"), "page", "left").select(
         "page", "deg", "fanout",
-        *[(F.lit(teleport(d)) + F.lit(d) * F.coalesce(F.col(f"m{i}"), F.lit(0.0))).alias(r)
+        *[((F.lit(teleport(d)) if own is None else own)
+           + F.lit(d) * F.coalesce(F.col(f"m{i}"), F.lit(0.0))).alias(r)
           for i, (d, r) in enumerate(zip(dampings, cols))])
 
 
@@ -228,11 +234,17 @@ def iterate(graph: RankGraph, state: DataFrame, dampings: Sequence[float], round
     return state
 
 
-def largest_change(new: DataFrame, old: DataFrame, col: str = "r0") -> float:
-    """The largest |new - old| of any page (both states partitioned by page)."""
+def largest_change(new: DataFrame, old: DataFrame, col: str = "r0", relative: bool = False) -> float:
+    """The largest |new - old| of any page (both states partitioned by page).
+
+    If ``relative``, each page's change is divided by its new rank.
+    """
+    change = F.abs(F.col("a") - F.col("b"))
+    if relative:
+        change = F.when(F.col("a") != F.col("b"), change / F.greatest(F.abs("a"), F.lit(1e-300)))
     row = (new.select("page", F.col(col).alias("a"))
            .join(old.select("page", F.col(col).alias("b")), "page")
-           .agg(F.max(F.abs(F.col("a") - F.col("b"))).alias("change")).first())
+           .agg(F.max(change).alias("change")).first())
     return float(row["change"] or 0.0)
 
 
@@ -329,35 +341,46 @@ def pagerank_until_converged(spark: SparkSession, counts: DataFrame,
     extrapolation).  The stopping bound holds for any x, so a poor jump can
     only delay the stop, never certify a wrong answer.
     """
+    graph, state = initial_from_counts(spark, counts, 1, min_split)
+    return settle(graph, state, damping, tolerance * (1.0 - damping), block)
+
+
+def settle(graph: RankGraph, state: DataFrame, damping: float, tolerance: float, block: int = 5,
+           own: Column | None = None, relative: bool = False) -> DataFrame:
+    """``page, rank``: rounds from ``state`` on until one changes no page by more than ``tolerance``.
+
+    ``own`` as in ``one_round``; ``relative`` as in ``largest_change``.  Relative
+    changes shrink unevenly, so ranks do not jump ahead on them.
+    """
     _check_damping([damping])
     if damping >= 1.0:
         raise ValueError("the fixed point needs damping < 1")
-    graph, state = initial_from_counts(spark, counts, 1, min_split)
+    spark = graph.edges.sparkSession
     last_change, last_ratio = None, None
-    own: list[str] = []
+    made: list[str] = []
     while True:
         x = state
         for _ in range(block - 1):
-            x = one_round(graph, x, (damping,))
+            x = one_round(graph, x, (damping,), own)
         with fixed_plans(spark, graph.partitions):
             before, p1 = stash(x, "rank-converge")
-            after, p2 = stash(one_round(graph, before, (damping,)), "rank-converge")
-        change = largest_change(after, before)
-        if change <= tolerance * (1.0 - damping):
-            for path in own:
+            after, p2 = stash(one_round(graph, before, (damping,), own), "rank-converge")
+        change = largest_change(after, before, relative=relative)
+        if change <= tolerance:
+            for path in made:
                 remove_own_path(spark, path)
             return after.select("page", F.col("r0").alias("rank"))
         ratio = (change / last_change) ** (1.0 / block) if last_change else None
         state, last_change = after, change
-        if (ratio is not None and last_ratio is not None and 0.0 < ratio < 1.0
+        if (not relative and ratio is not None and last_ratio is not None and 0.0 < ratio < 1.0
                 and abs(ratio - last_ratio) < 2e-3):
             state, p3 = stash(extrapolate(after, before, ratio), "rank-converge")
-            own.append(p3)
+            made.append(p3)
             last_change, ratio = None, None
         last_ratio = ratio
-        for path in own[:-1]:
+        for path in made[:-1]:
             remove_own_path(spark, path)
-        own = own[-1:] + [p1, p2]
+        made = made[-1:] + [p1, p2]
 
 
 # --------------------------------------------------------------------------

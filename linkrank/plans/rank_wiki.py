@@ -14,17 +14,20 @@ beside it.
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING, ROUNDS
 from linkrank.operators import rank as rk
-from linkrank.operators.graph import link_counts
+from linkrank.operators.graph import count_links, link_counts
 from linkrank.plans.storage import free_round_path, require_absent, round_path, saved_rounds
 from linkrank.sinks import link_graph_lines, write_ranking
 from linkrank.sinks.text import ranking_lines, write_ordered_text
 from linkrank.session import scratch_path, stash
-from linkrank.sources import parse_link_graph_lines, read_wiki_lines
+from linkrank.sources import parse_link_graph_lines, read_wiki_dump, read_wiki_lines
 
 
 def _saving(spark: SparkSession, base: str, first_round: int = 0):
@@ -46,13 +49,18 @@ def rank_wiki_corpus(spark: SparkSession, corpus: DataFrame, output_path: str,
     ``work_dir`` (default: a new folder under the checkpoint folder) receives
     ``links/`` after the build and ``ranks/round=k`` after every round.  If an
     earlier run was stopped there, this one continues from the last round it
-    saved and does not read the corpus again.  Returns ``page, rank``.
+    saved and does not read the corpus again.  The folder of a run with another
+    damping factor or other input files is refused.  A corpus whose rows hold
+    ``title`` and ``links`` instead of a ``line`` is taken as pages already read.
+    Returns ``page, rank``.
     """
     require_absent(spark, output_path)
     work = work_dir or scratch_path(spark, "rank-wiki-work")
     links = f"{work}/links"
+    _claim(spark, work, {"damping": damping, "inputs": _digest(corpus.inputFiles())})
     if not saved_rounds(spark, links):
-        link_counts(corpus).write.parquet(free_round_path(spark, links, 0))
+        counted = count_links(corpus, "links") if "links" in corpus.columns else link_counts(corpus)
+        counted.write.parquet(free_round_path(spark, links, 0))
     graph, state = rk.initial_from_counts(spark, spark.read.parquet(saved_rounds(spark, links)[0]), 1)
     done, state = _last_saved(spark, graph, f"{work}/ranks", state)
     save = _saving(spark, f"{work}/ranks", done)
@@ -64,6 +72,24 @@ def rank_wiki_corpus(spark: SparkSession, corpus: DataFrame, output_path: str,
     return ranks
 
 
+def _digest(files: list[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+
+def _claim(spark: SparkSession, work: str, run: dict) -> None:
+    """Note in a work folder which run it serves, or check that it serves this one."""
+    path, facts = f"{work}/run", json.dumps(run)
+    saved = saved_rounds(spark, path)
+    if saved:
+        begun = "".join(r.value for r in spark.read.text(saved[0], wholetext=True).collect()).strip()
+        if begun != facts:
+            raise ValueError(f"{work} belongs to a run with other inputs or settings: {begun}, not {facts}")
+    elif saved_rounds(spark, f"{work}/links"):
+        raise ValueError(f"{work} holds links but does not say which run they belong to")
+    else:
+        spark.createDataFrame([(facts,)], "value string").write.text(free_round_path(spark, path, 0))
+
+
 def _last_saved(spark: SparkSession, graph: rk.RankGraph, base: str, state: DataFrame,
                 done: int = 0) -> tuple[int, DataFrame]:
     """The newest saved round after ``done`` and its state, or ``done`` and ``state``.
@@ -79,10 +105,14 @@ def _last_saved(spark: SparkSession, graph: rk.RankGraph, base: str, state: Data
 
 def rank_wiki(spark: SparkSession, input_paths: str, output_path: str,
               work_dir: str | None = None, damping: float = DAMPING,
-              rounds: int = ROUNDS) -> DataFrame:
-    """The whole job over text dumps given as a comma-separated list of paths."""
-    return rank_wiki_corpus(spark, read_wiki_lines(spark, input_paths), output_path,
-                            work_dir, damping, rounds)
+              rounds: int = ROUNDS, whole_pages: bool = False) -> DataFrame:
+    """The whole job over text dumps given as a comma-separated list of paths.
+
+    With ``whole_pages`` the dumps hold ``<page>`` elements of many lines
+    (``read_wiki_dump``) instead of one page per line.
+    """
+    read = read_wiki_dump if whole_pages else read_wiki_lines
+    return rank_wiki_corpus(spark, read(spark, input_paths), output_path, work_dir, damping, rounds)
 
 
 def resume_pagerank(spark: SparkSession, checkpoint: DataFrame, work_dir: str,

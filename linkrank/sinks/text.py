@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linkrank.functions import double_text
 from linkrank.functions.text import OUTLINK_DELIMITER, OUTLINKS_TAG, RANK_TAG, RECORD_DELIMITER
 from linkrank.operators.rank import rank_order, with_positions
+from linkrank.session import stash
 from linkrank.sources.link_graph_text import parse_link_graph_lines
 
 
@@ -61,7 +62,6 @@ def write_ranking(ranks: DataFrame, path: str, single_file: bool = True) -> Data
     single writer.
     """
     lines = ranking_lines(ranks.select("page", "rank"))
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     write_ordered_text(lines, path, single_file)
     return lines
 
@@ -101,7 +101,7 @@ def write_link_graph(graph: DataFrame, path: str, rejects_path: str | None = Non
     outlinks``) go to ``rejects_path`` as parquet (default ``path + '.rejected'``).
     Returns the checked rows with ``text`` and ``intact``.
     """
-    checked = check_link_graph_lines(graph).persist(StorageLevel.MEMORY_AND_DISK)
+    checked, _ = stash(check_link_graph_lines(graph), "checked-graph")
     checked.where("intact").select("text").write.mode("errorifexists").text(path)
     (checked.where(~F.col("intact")).select("page", "rank", "outlinks")
      .write.mode("errorifexists").parquet(rejects_path or path.rstrip("/") + ".rejected"))

@@ -8,6 +8,7 @@ from linkrank.sources.wiki import (
     read_wiki_lines,
     split_path_list,
 )
+from linkrank.sources.wiki_dump import read_wiki_dump
 from linkrank.sources.link_graph_text import parse_link_graph_lines, read_link_graph
 
 __all__ = [
@@ -17,6 +18,7 @@ __all__ = [
     "parse_link_graph_lines",
     "read_link_graph",
     "read_table",
+    "read_wiki_dump",
     "read_wiki_lines",
     "split_path_list",
 ]

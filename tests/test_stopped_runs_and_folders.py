@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from linkrank.jobs import corpus, ranking, saved_graph, streams
 from linkrank.operators import rank
-from linkrank.plans.rank_wiki import rank_wiki_corpus
-from linkrank.sinks.text import check_link_graph_lines
+from linkrank.plans.rank_wiki import rank_wiki, rank_wiki_corpus
+from linkrank.sinks.text import check_link_graph_lines, write_link_graph, write_ranking
 from linkrank.sources import read_wiki_lines
 from tests.conftest import lines_df
 from tests.duckdb_compare import assert_same_rows
@@ -66,3 +66,24 @@ def test_dump_comparisons(spark, data_root):
     assert both["rank_change"].abs().is_monotonic_decreasing
     changed = corpus.link_changes_between_dumps(spark, folder).toPandas()
     assert len(changed) and (changed["old_links"] != changed["new_links"]).all()
+
+
+def test_work_folder_of_another_run_is_refused(spark, out_dir):
+    """The links saved in a work folder must not answer for other dumps or settings."""
+    for name, line in (("one", "<title>A</title>[[A]]"), ("two", "<title>B</title>[[B]]")):
+        with open(f"{out_dir}/{name}", "w") as file:
+            file.write(line)
+    work = f"{out_dir}/work"
+    assert [r.page for r in rank_wiki(spark, f"{out_dir}/one", f"{out_dir}/r1", work).collect()] == ["A"]
+    for inputs, damping in ((f"{out_dir}/two", 0.85), (f"{out_dir}/one", 0.5)):
+        with pytest.raises(ValueError, match="other inputs or settings"):
+            rank_wiki(spark, inputs, f"{out_dir}/r2", work, damping)
+    assert [r.page for r in rank_wiki(spark, f"{out_dir}/one", f"{out_dir}/r3", work).collect()] == ["A"]
+
+
+def test_writers_leave_nothing_cached(spark, out_dir):
+    graph = spark.createDataFrame([("A", 1.0, ["B"]), ("B", 0.5, ["C#"])], "page string, rank double, outlinks array<string>")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert write_ranking(graph, f"{out_dir}/ranking").count() == 2
+    assert write_link_graph(graph, f"{out_dir}/graph").where("intact").count() == 1
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
