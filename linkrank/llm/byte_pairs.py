@@ -31,26 +31,29 @@ def character_bytes() -> dict[str, int]:
 
 
 class ByteCoder:
-    """Encoder of one vocabulary file; names of special tokens in a text are plain text.
+    """Encoder of one vocabulary file.
 
+    Names of special tokens in a text are plain text, or stand for their ids if
+    ``special``.
     ``entries`` holds the bytes of every id.  Texts go through the faster of two
     libraries; it cannot take white space of a million characters, the other can.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, special: bool = False):
         self._whole = Tokenizer.from_str(vocabulary)
-        self._whole.encode_special_tokens = True
+        self._whole.encode_special_tokens = not special
         byte_of = character_bytes()
-        special = {t.content: i for i, t in self._whole.get_added_tokens_decoder().items()}
+        added = {t.content: i for i, t in self._whole.get_added_tokens_decoder().items()}
         ranks = {bytes(byte_of[c] for c in token): i
-                 for token, i in self._whole.get_vocab(with_added_tokens=False).items() if token not in special}
-        self._fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+                 for token, i in self._whole.get_vocab(with_added_tokens=False).items() if token not in added}
+        self._fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks,
+                                       special_tokens=added if special else {})
         self.entries = [b""] * self._whole.get_vocab_size()
         for token, i in ranks.items():
             self.entries[i] = token
 
     def encode(self, text: str) -> np.ndarray:
         try:
-            return self._fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+            return self._fast.encode_to_numpy(text, allowed_special="all").astype(np.int32)
         except ValueError:
             return np.array(self._whole.encode(text, add_special_tokens=False).ids, np.int32)

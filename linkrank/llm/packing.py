@@ -8,56 +8,39 @@ fill its gap better.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from linkrank.llm.byte_pairs import ByteCoder, read_vocabulary
 from linkrank.session import stash
 from linkrank.sources import read_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-VOCABULARY = "byte_bpe_50k.tiktoken"
-#: The vocabulary's split pattern and its one special token.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
 #: Pieces packed together; each such group leaves about one sequence part empty.
 GROUP_PIECES = 100_000
 
 
-def read_ranks(folder: str) -> dict[bytes, int]:
-    """The vocabulary file of ``folder``: a token and its rank on each line."""
-    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-def byte_coder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    """The encoder of the vocabulary; the special token's text stands for its id."""
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-
-
-def _piece_table(ranks, length: int):
+def _piece_table(vocabulary, length: int):
     """Column function: ids of a text cut into pieces, as arrays of lengths and CRC-32s."""
-    coder: list[tiktoken.Encoding] = []
+    coder: list[ByteCoder] = []
 
     @F.arrow_udf("length array<int>, crc array<bigint>")
     def pieces(texts: pa.Array) -> pa.Array:
         if not coder:
-            coder.append(byte_coder(ranks.value))
+            coder.append(ByteCoder(vocabulary.value, special=True))
         lengths, sums = [], []
         end = np.array([END_ID], "<u4").tobytes()
         for text in texts:
-            ids = coder[0].encode_to_numpy(text.as_py() or "", allowed_special="all")
+            ids = coder[0].encode(text.as_py() or "")
             ids = ids.astype("<u4").tobytes() + end
             first = len(ids) % (4 * length) or 4 * length
             cuts = [0, *range(first, len(ids) + 1, 4 * length)]
@@ -148,8 +131,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
     packed each; a null id stays null.
     """
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_dir or os.environ["TOKENIZER_DIR"]))
-    cut = docs.select(F.col(id_col).alias("_id"), _piece_table(ranks, capacity)(text_col).alias("p"))
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
+    cut = docs.select(F.col(id_col).alias("_id"), _piece_table(vocabulary, capacity)(text_col).alias("p"))
     before = F.when(F.col("piece") > 0, F.element_at("lengths", 1)
                     + (F.col("piece") - 1) * capacity).otherwise(0)
     pieces, _ = stash(
