@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.session import remove_own_path, stash
 
-_MARKS = r"^[ \t]*(?:>[ \t]*)+"
+_MARKS = r"^[ \t>]*>[ \t]*"
 
 
 def split_quotes(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
