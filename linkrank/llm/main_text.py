@@ -101,7 +101,7 @@ LABELLED_BLOCKS = """
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>"""
     r"|<[/!?][^>]*>"
     r"|([^<]+|<)", re.IGNORECASE | re.DOTALL)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s "
@@ -115,13 +115,19 @@ _FURNITURE_NAME = re.compile(
     r"|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search"
     r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s\"'_-])", re.IGNORECASE)
 
+#: Names that say what surrounds an element or what it is about, not what it is.
+_ABOUT = re.compile(r"(?<![\w-])(?:has|with|without|no|category|tag|topic)-[\w-]+", re.IGNORECASE)
+#: Names of elements whose articles are not the page's own.
+_OTHER_ARTICLES = re.compile(r"(?:^|[\s\"'_-])(?:ads?|advert\w*|comments?|promo\w*|related|replies|sponsor\w*)"
+                             r"(?=$|[\s\"'_-])", re.IGNORECASE)
+
 
 def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     """The text blocks of a page in order, and one row of ``FEATURES`` for each."""
     texts, rows = [], []
     pieces: list[str] = []
     linked: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []
+    open_: list[tuple[str, bool, bool, bool]] = []
     anchors, content, furniture = 0, 0, 0
 
     def end_block() -> None:
@@ -157,13 +163,18 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
         if not closing:
             names = " ".join(_NAMES.findall(attributes)) if attributes else ""
             inside = tag in _CONTENT
-            outside = (tag in _FURNITURE and (tag != "header" or not content)) or bool(names and tag not in ("html", "body")
-                                                and _FURNITURE_NAME.search(names))
-            open_.append((tag, inside, outside))
+            names = "" if tag in ("html", "body") else _ABOUT.sub(" ", names)
+            outside = tag in _FURNITURE and (tag != "header" or not content)
+            firm = outside or bool(_OTHER_ARTICLES.search(names))
+            outside = outside or bool(_FURNITURE_NAME.search(names))
+            if inside and not firm and not any(f for *_, f in open_):
+                # what holds the page's article is no furniture, whatever its layout is called
+                open_, outside, furniture = [(name, i, False, False) for name, i, *_ in open_], False, 0
+            open_.append((tag, inside, outside, firm))
             content, furniture = content + inside, furniture + outside
-        elif any(name == tag for name, _, _ in open_):
+        elif any(name == tag for name, *_ in open_):
             while True:
-                name, inside, outside = open_.pop()
+                name, inside, outside, _ = open_.pop()
                 content, furniture = content - inside, furniture - outside
                 if name == tag:
                     break
