@@ -73,9 +73,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     null.  Rows that share an id and a text count as one document, and a null
     id comes before all others.  Blank lines go only as part of a passage.
     """
-    inner = {id_col: "_id", text_col: "_text"}
-    texts = docs.select(*[F.col(c).alias(inner.get(c, c)) for c in docs.columns],
-                        F.xxhash64(id_col, text_col).alias("_doc"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
+                        F.struct(*others or [F.lit(0)]).alias("_others"), F.xxhash64(id_col, text_col).alias("_doc"))
     gone = (repeated_windows(texts.select("_doc", "_id", "_text"), min_lines)
             .groupBy(F.col("_doc").alias("_gone_doc"), F.col("_id").alias("_gone_id"))
             .agg(F.sort_array(F.collect_set("at")).alias("_at"))
@@ -98,7 +98,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     removed = F.aggregate("_gone", F.lit(0), lambda total, g: total + g["n"])
     columns = {id_col: F.col("_id"), text_col: F.when(F.col("_gone").isNull(), F.col("_text")).otherwise(
         F.array_join(_with_lines(F.col("_text"), rest), "\n"))}
-    return marked.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns],
+    return marked.select(*[columns[c].alias(c) if c in columns else F.col("_others").getField(c).alias(c)
+                           for c in docs.columns],
                          F.coalesce(removed, F.lit(0)).alias("removed_lines"))
 
 

@@ -169,15 +169,22 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its own columns.
 
-    Rows that share an id are all taken as often as the most taken of them.  The
-    numbers of copies are written first: Spark then knows their size, and only
-    shuffles the texts if they are too large to broadcast.
+    Rows that share an id are all taken as often as the most taken of them.  Only
+    the ids of documents that are taken more or less often than is usual for
+    their source meet the texts, which Spark shuffles only where these ids are
+    too many to broadcast.
     """
-    copies, _ = stash(mix_sources(docs, weights=weights).groupBy(F.col("doc_id").alias("_id"))
-                      .agg(F.max("copies").alias("_copies")).where("_copies > 0"), "copies")
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*docs.columns))
+    mixed, _ = stash(mix_sources(docs, weights=weights).select("doc_id", "source", "copies"), "copies")
+    usual, _ = stash(mixed.groupBy("source").agg(F.mode("copies", True).alias("usual")), "usual-copies")
+    known = mixed.join(usual.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    other, _ = stash(known.groupBy("doc_id").agg(
+        F.max("copies").alias("copies"), (F.bool_or(F.col("copies") != F.col("usual")) | (F.count("*") > 1)).alias("other"))
+        .where("other").select("doc_id", "copies"), "other-copies")
+    taken = F.coalesce(other["copies"], usual["usual"]).cast("int")
+    return (docs.join(usual, docs["source"].eqNullSafe(usual["source"]))
+            .join(other, docs["doc_id"].eqNullSafe(other["doc_id"]), "left")
+            .select(F.explode(F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), taken)).alias("row"))
+            .select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
