@@ -27,24 +27,25 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     cut = drop_repeated_lines(docs.select("doc_id", "text")).where(F.col("text").rlike(r"\S"))
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    about = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct(*rest)).alias("_about"))
-    columns = {"doc_id": F.col("doc_id"), "text": F.col("text"),
-               "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
-    return cut.join(about, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
-        *[columns.get(c, F.col(f"_about.{c}")).alias(c) for c in docs.columns])
+    about = docs.groupBy(F.col("doc_id").alias("id")).agg(F.min(F.struct(*rest or [F.lit(0)])).alias("about"))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text")}
+    return cut.join(about, F.col("doc_id").eqNullSafe(F.col("id"))).select(
+        *[(columns[f.name].cast(f.dataType) if f.name in columns else F.col("about").getField(f.name)).alias(f.name)
+          for f in docs.schema])
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each near-duplicate group.
 
-    The ids to keep are written first: Spark then knows their size, and only
-    shuffles the texts if they are too large to broadcast.  Documents without an
-    id stay, unless each of them is near one that has an id.  Of rows that share
-    both id and text one stays; only the texts of ids that repeat are compared.
+    The ids to drop are written first.  They are few, so Spark can send them to
+    the texts and need not shuffle these.  Documents without an id stay, unless
+    each of them is near one that has an id.  Of rows that share both id and text
+    one stays; only the texts of ids that repeat are compared.
     """
-    first, _ = stash(near_duplicates(docs).where("doc_id <=> component_id")
-                     .select(F.col("doc_id").alias("_first")), "first")
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    own = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    copies, _ = stash(near_duplicates(docs).groupBy("doc_id").agg(F.bool_or(own).alias("first"))
+                      .where("NOT first").select("doc_id"), "copies")
+    kept = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti")
     again, _ = stash(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
                      .select("doc_id"), "again")
     return kept.join(again, "doc_id", "left_anti").unionByName(
