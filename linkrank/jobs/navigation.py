@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.jobs.common import corpus, counts, ranks_of
 from linkrank.jobs.corpus import CORPUS_CTE
 from linkrank.jobs.ranking import RANK_BY_ROUND_SQL
-from linkrank.operators import extract, reach, search, targets
+from linkrank.operators import extract, mutual, neighbours, reach, related, search, targets
 from linkrank.operators.rank import pagerank_from_counts
 from linkrank.session import scratch_path
 
@@ -60,3 +60,28 @@ def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "search-index")
     search.write_search_index(search.page_words(corpus(spark, data_dir)), ranks, path)
     return spark.read.parquet(path)
+
+
+def reach_within_clicks(spark: SparkSession, data_dir: str, clicks: int = 3) -> DataFrame:
+    """``page, clicks, reach``: about how many names a reader gets to within a few clicks of each page."""
+    return reach.reach_within(counts(spark, data_dir), clicks)
+
+
+def similar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_a, page_b, shared, similarity``: pages that mostly the same pages link to."""
+    return related.similar_pages(counts(spark, data_dir))
+
+
+def closed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page, group_name, group_size, leaving_links``: pages that all reach each other."""
+    return mutual.closed_groups(counts(spark, data_dir))
+
+
+def core_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name, core, in_core``: how near each name is to the densely linked core."""
+    return neighbours.core_pages(counts(spark, data_dir))
+
+
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name, neighbours, triangles, clustering``: how tightly the neighbours of a name are linked."""
+    return neighbours.link_triangles(counts(spark, data_dir))

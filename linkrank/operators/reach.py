@@ -1,4 +1,4 @@
-"""How far every page is from a starting page, in clicks."""
+"""How far pages are from each other, in clicks."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import page_names
-from linkrank.session import scratch_path
+from linkrank.session import scratch_path, stash
 
 
 def clicks_from(counts: DataFrame, start: str) -> DataFrame:
@@ -34,3 +34,28 @@ def clicks_from(counts: DataFrame, start: str) -> DataFrame:
                  .select(F.col("dst").alias("name")).distinct()
                  .join(reached.select("name"), "name", "left_anti"))
         clicks += 1
+
+
+def reach_within(counts: DataFrame, clicks: int = 3, lg_k: int = 12) -> DataFrame:
+    """``page, clicks, reach``: about how many names lie within 1, 2, ... clicks of each page.
+
+    The page itself counts.  What a page reaches with one more click is the
+    union of what the pages it links to reach, so sketches of distinct names are
+    handed back along the links instead of the names.  A sketch takes at most
+    2 ** ``lg_k`` bytes, and its standard error is 1.04 / sqrt(2 ** ``lg_k``): 1.6%.
+    Names are hashed first, because sketches leave out empty text.
+    """
+    spark = counts.sparkSession
+    links, _ = stash(counts.where("dst != ''").select("src", "dst"), "clickable")
+    itself = links.select("src", F.col("src").alias("dst")).distinct()
+    path = scratch_path(spark, "reach")
+    found = links.unionByName(itself).groupBy("src").agg(F.hll_sketch_agg(F.xxhash64("dst"), lg_k).alias("seen"))
+    for click in range(1, clicks + 1):
+        part = f"{path}/clicks={click}"
+        found.write.parquet(part)
+        before = spark.read.parquet(part)
+        found = (links.where("dst != src").join(before.withColumnRenamed("src", "dst"), "dst").select("src", "seen")
+                 .unionByName(before).groupBy("src").agg(F.hll_union_agg("seen").alias("seen")))
+    return spark.read.parquet(path).select(
+        F.col("src").alias("page"), F.col("clicks").cast("int").alias("clicks"),
+        F.hll_sketch_estimate("seen").cast("double").alias("reach"))
