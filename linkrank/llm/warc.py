@@ -9,6 +9,7 @@ cut at common borders and each range is merged with a loser tree.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,12 +37,19 @@ def _header(value):
     return F.regexp_replace(value, r"[\x00-\x20\x7F]", "%20")
 
 
+def _utc(time: str):
+    """Column expression: a timestamp in UTC, whatever the session's time zone is."""
+    clock = F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({time}))")
+    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
     """Write a record per page (``page_id, url, payload, captured_at``) below ``path``.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the
-    smallest id holds it and the others refer to it.  A null payload is empty
-    and a null URL is left out.
+    smallest id holds it and the others refer to it.  A null payload is empty;
+    a null URL or time is left out.  Pages without an id, and rows that repeat
+    the id of the page that holds their payload, are stored whole.
     """
     body = F.coalesce("payload", F.lit(""))
     pages = pages.select("page_id", "url", "captured_at", body.alias("payload"),
@@ -51,10 +59,10 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     first = (sums.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("digest", "first"))
     revisits = sums.join(first, "digest").where("page_id > first").select(
-        "page_id", F.col("first").alias("refers_to")).distinct()
-    pages = pages.join(revisits, "page_id", "left")
+        "page_id", "digest", F.col("first").alias("refers_to")).distinct()
+    pages = pages.join(revisits, ["page_id", "digest"], "left")
     again = F.col("refers_to").isNotNull()
-    name = F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))
+    name = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                           "Content-Length: "), F.col("bytes").cast("string"), F.lit("\r\n\r\n"))
     block = F.concat(http, F.when(again, F.lit("")).otherwise(F.col("payload")))
@@ -63,7 +71,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), name),
         F.concat(F.lit("WARC-Target-URI: "), _header("url")),
-        F.concat(F.lit("WARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), _utc("captured_at")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.when(again, F.concat(F.lit(
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
@@ -114,26 +122,37 @@ def archive_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives below ``path``; columns as in ``CAPTURES``.
 
-    Each archive's captures come sorted by URL key, time and page.
+    Each archive's captures come sorted by URL key, time and page.  Sizes and
+    digests of stored payloads are those of the bytes read; a payload that differs
+    from what its headers say ends the job.  A revisit has those of its headers.
     """
     number = re.compile(r"<urn:page:(-?\d+)>")
 
+    def page(name: str | None) -> int | None:
+        found = number.match(name or "")
+        return int(found[1]) if found else None
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 run = []
                 for fields, block in archive_records(content.as_py()):
-                    http = block[:block.index(_END)].decode()
+                    body = block.index(_END) + len(_END)
+                    size = int(re.search(rb"Content-Length: (\d+)", block[:body])[1])
+                    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
+                    if fields["WARC-Type"] == "response":
+                        payload = memoryview(block)[body:]
+                        said, size, digest = (size, digest), len(payload), hashlib.sha256(payload).hexdigest()
+                        if said != (size, digest):
+                            raise ValueError(f"{name}: damaged payload in record {fields['WARC-Record-ID']}")
                     url = fields.get("WARC-Target-URI")
-                    target = fields.get("WARC-Refers-To")
                     run.append({
-                        "page_id": int(number.match(fields["WARC-Record-ID"])[1]),
+                        "page_id": page(fields["WARC-Record-ID"]),
                         "url": url, "url_key": url_key(url or ""),
-                        "captured_at": fields["WARC-Date"], "archive": name.rsplit("/", 1)[-1],
-                        "payload_bytes": int(re.search(r"Content-Length: (\d+)", http)[1]),
-                        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
+                        "captured_at": fields.get("WARC-Date"), "archive": name.rsplit("/", 1)[-1],
+                        "payload_bytes": size, "payload_digest": digest,
                         "record_type": fields["WARC-Type"],
-                        "refers_to": int(number.match(target)[1]) if target else None})
+                        "refers_to": page(fields.get("WARC-Refers-To"))})
                 run.sort(key=capture_order)
                 for i in range(0, len(run), 10_000):
                     yield pa.RecordBatch.from_pylist(run[i:i + 10_000], _ARROW)
@@ -147,7 +166,9 @@ _ARROW = pa.schema([(name, pa.int64() if kind == "bigint" else pa.string())
 
 
 def capture_order(row: dict) -> tuple:
-    return row["url_key"], row["captured_at"], row["page_id"]
+    """By URL key, time and page; captures without a time or a page come first, as Spark sorts them."""
+    page = row["page_id"]
+    return row["url_key"], row["captured_at"] or "", page is not None, page or 0
 
 
 def merge_runs(runs: list[list[dict]], key=capture_order) -> Iterator[dict]:

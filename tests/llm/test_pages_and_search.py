@@ -1,9 +1,13 @@
 """Archives, main text, quotations and search.  All pages and messages are made up."""
 
+import glob
+import gzip
 import hashlib
+import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linkrank.llm import main_text, quotations, topk, warc
@@ -26,6 +30,39 @@ def test_archives_round_trip(spark, out_dir):
     assert len(got) == 6 and keys == sorted(keys)
 
 
+def test_archives_keep_odd_rows_and_utc_times(spark, out_dir):
+    big = "same text " * 20
+    rows = [(None, "http://a.com/", big, 1), (2, "http://a.com/", big, None), (3, None, big, 0), (3, None, "x" * 200, 0)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, payload string, s bigint").select(
+        "page_id", "url", "payload", F.timestamp_seconds("s").alias("captured_at"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        warc.write_archives(pages, f"{out_dir}/archives")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    got = warc.merged_index(warc.read_captures(spark, f"{out_dir}/archives")).collect()
+    assert sorted(((r.page_id, r.captured_at, r.payload_bytes, r.record_type, r.refers_to) for r in got), key=str) == [
+        (2, None, 200, "response", None), (3, "1970-01-01T00:00:00Z", 200, "response", None),
+        (3, "1970-01-01T00:00:00Z", 200, "revisit", 2), (None, "1970-01-01T00:00:01Z", 200, "response", None)]
+
+
+def test_damaged_payloads_are_noticed(spark, out_dir):
+    pages = spark.range(1).select(F.lit(1).alias("page_id"), F.lit("http://a.com/").alias("url"),
+                                  F.lit("whole payload").alias("payload"), F.timestamp_seconds(F.lit(0)).alias("captured_at"))
+    warc.write_archives(pages, f"{out_dir}/archives")
+    records = b""
+    for file in glob.glob(f"{out_dir}/archives/*.gz"):
+        with gzip.open(file) as archive:
+            records += archive.read()
+    assert b"whole payload" in records
+    os.mkdir(f"{out_dir}/damaged")
+    with gzip.open(f"{out_dir}/damaged/part.txt.gz", "wb") as archive:
+        archive.write(records.replace(b"whole payload", b"whole pay1oad"))
+    with pytest.raises(Exception, match="damaged payload"):
+        warc.read_captures(spark, f"{out_dir}/damaged").collect()
+
+
 def test_loser_tree_merges_any_number_of_runs():
     draw = random.Random(3)
     for k in range(9):
