@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkrank import DAMPING
 from linkrank.operators import rank as rk
+from linkrank.session import stash
 
 
 def personal_ranks(spark: SparkSession, counts: DataFrame, starts: Sequence[str],
@@ -23,11 +24,13 @@ def personal_ranks(spark: SparkSession, counts: DataFrame, starts: Sequence[str]
     the number of clicks that rank takes to arrive, a few times 1 / (1 - d) on
     average; the stopping bound leaves room for ten times that.
     """
-    graph = rk.prepare(spark, *rk.out_pairs_from_counts(counts))
-    own = F.when(F.col("page").isin(list(starts)), F.lit(rk.teleport(damping))).otherwise(F.lit(0.0))
+    pairs, vertices, names = rk.with_numbers(*rk.out_pairs_from_counts(counts))
+    graph = rk.prepare(spark, pairs, vertices)
+    first = [r.page for r in names.where(F.col("name").isin(list(starts))).collect()]
+    own = F.when(F.col("page").isin(first), F.lit(rk.teleport(damping))).otherwise(F.lit(0.0))
     state = graph.vertices.select("page", "deg", "fanout", own.alias("r0"))
     settled = rk.settle(graph, state, damping, tolerance * (1.0 - damping) / 10, 10, own, relative=True)
-    return settled.where("rank > 0")
+    return rk.with_names(settled.where("rank > 0"), names)
 
 
 def ranks_after_edits(spark: SparkSession, counts: DataFrame, saved: DataFrame,
@@ -41,9 +44,11 @@ def ranks_after_edits(spark: SparkSession, counts: DataFrame, saved: DataFrame,
     holds, however much changed.  A page that is new starts at 1 - d and has no
     ``old_rank``.
     """
-    graph = rk.prepare(spark, *rk.out_pairs_from_counts(counts))
-    old = saved.select("page", F.col("rank").alias("old_rank"))
+    pairs, vertices, names = rk.with_numbers(*rk.out_pairs_from_counts(counts))
+    graph = rk.prepare(spark, pairs, vertices)
+    known, _ = stash(names.join(saved.select(F.col("page").alias("name"), F.col("rank").alias("old_rank")),
+                                "name", "left"), "known-ranks")
     start = F.coalesce("old_rank", F.lit(rk.teleport(damping))).alias("r0")
-    state = graph.vertices.join(old, "page", "left").select("page", "deg", "fanout", start)
+    state = graph.vertices.join(known.select("page", "old_rank"), "page").select("page", "deg", "fanout", start)
     settled = rk.settle(graph, state, damping, tolerance * (1.0 - damping))
-    return settled.join(old, "page", "left").select("page", "old_rank", "rank")
+    return known.join(settled, "page").select(F.col("name").alias("page"), "old_rank", "rank")

@@ -7,6 +7,7 @@ import pytest
 
 from linkrank.jobs import ranking
 from linkrank.jobs.common import counts
+from linkrank.operators import rank as rk
 from linkrank.operators.graph import link_counts
 from linkrank.operators.settled import personal_ranks, ranks_after_edits
 from tests.conftest import lines_df
@@ -75,3 +76,13 @@ def test_saved_ranks_do_not_change_the_result(spark):
         got = ranks_after_edits(spark, linked, spark.createDataFrame(saved, "page string, rank double")).collect()
         close({r.page: r["rank"] for r in got}, want)
         assert {r.page: r.old_rank for r in got} == {"a": None, "b": None, "c": None} | dict(saved[:1])
+
+
+def test_rounds_run_on_numbers_instead_of_names(spark):
+    counts = spark.createDataFrame([("A", "B", 2), ("B", "A", 1), ("B", "Nowhere", 1), ("C", "A", 1)],
+                                   "src string, dst string, c bigint")
+    pairs, vertices, names = rk.with_numbers(*rk.out_pairs_from_counts(counts))
+    assert dict(pairs.dtypes) == {"src": "bigint", "dst": "bigint", "c": "bigint"}
+    name = {r.page: r.name for r in names.collect()}
+    assert {(name[r.src], name[r.dst], r.c) for r in pairs.collect()} == {("A", "B", 2), ("B", "A", 1), ("C", "A", 1)}
+    assert {(name[r.page], r.deg) for r in vertices.collect()} == {("A", 2), ("B", 2), ("C", 1)}
