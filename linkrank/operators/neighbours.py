@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from linkrank.operators.rounds import numbered, until_settled
 from linkrank.session import stash
 
-# Turns of the search for cores between two writes of its state.
-TURNS = 4
-
 
 def neighbour_pairs(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``name, neighbours, id`` and, once for each two neighbours, ``low, high``.
@@ -54,36 +51,45 @@ def core_pages(counts: DataFrame) -> DataFrame:
     all have k neighbours in the set.  Starting from its number of neighbours,
     each name lowers its value to the largest k that k neighbours reach as well,
     until no value moves; that gives the same values as peeling off the least
-    linked names one after another.  What a hub's neighbours say is counted
-    per value before it is shuffled.
+    linked names one after another.  A turn only asks the names of which a
+    neighbour has just fallen below their value; the others would not move.
+    What a hub's neighbours say is counted per value before it is shuffled.
+
+    Names with a single neighbour have core 1 and hold nobody in a denser part,
+    so they take no part in the search.
     """
     names, pairs = neighbour_pairs(counts)
-    links, _ = stash(pairs.select(F.explode(F.array(F.struct(F.col("low").alias("id"), F.col("high").alias("by")),
-                                                    F.struct(F.col("high").alias("id"), F.col("low").alias("by"))))
-                                  .alias("l")).select("l.*"), "neighbour-links")
+    first = names.where("neighbours > 1").agg(F.min("id")).scalar()
+    links, _ = stash(pairs.where(F.col("low") >= first)
+                     .select(F.explode(F.array(F.struct(F.col("low").alias("id"), F.col("high").alias("by")),
+                                               F.struct(F.col("high").alias("id"), F.col("low").alias("by"))))
+                             .alias("l")).select("l.*"), "neighbour-links")
 
     def lower(total_and_best, said):
         total = total_and_best["total"] + said["n"]
         return F.struct(total.alias("total"),
                         F.greatest(total_and_best["best"], F.least(said["value"], total)).alias("best"))
 
-    def lowered(state: DataFrame) -> DataFrame:
-        said = (links.join(state.select(F.col("id").alias("by"), F.col("core").alias("value")), "by")
+    def step(state: DataFrame) -> DataFrame:
+        """One turn.  The few names it is about are written first: Spark then sees that they are
+        few and sends them to the links, instead of shuffling all links."""
+        fell, _ = stash(state.where("moved").select(F.col("id").alias("by"), F.col("core").alias("now"), "before"),
+                        "cores-fell")
+        asked, _ = stash(links.join(fell, "by").join(state.select("id", "core"), "id")
+                         .where("now < core AND core <= before").select("id").distinct(), "cores-asked")
+        said = (links.join(asked, "id").join(state.select(F.col("id").alias("by"), F.col("core").alias("value")), "by")
                 .groupBy("id", "value").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("value", "n")), asc=False).alias("said")))
         zero = F.lit(0).cast("bigint")
         best = F.aggregate("said", F.struct(zero.alias("total"), zero.alias("best")), lower, lambda s: s["best"])
-        return said.select("id", best.alias("core"))
-
-    def step(state: DataFrame) -> DataFrame:
-        """Several turns in one plan.  Values only fall, so equal ones did not move in between."""
-        after = state
-        for _ in range(TURNS):
-            after = lowered(after)
-        return (after.join(state.select("id", F.col("core").alias("before")), "id")
-                .select("id", "core", (F.col("core") != F.col("before")).alias("moved")))
-
-    cores = until_settled(names.select("id", F.col("neighbours").alias("core")), step, "cores")
-    highest = cores.agg(F.max("core")).scalar()
-    return names.join(cores, "id").select("name", F.col("core").cast("int").alias("core"),
-                                          (F.col("core") == highest).alias("in_core"))
+        core = F.coalesce("best", "core")
+        return (state.select("id", "core").join(said.select("id", best.alias("best")), "id", "left")
+                .select("id", core.alias("core"), F.col("core").alias("before"), (core < F.col("core")).alias("moved")))
+
+    every = links.groupBy("id").agg(F.count(F.lit(1)).alias("core"))
+    cores = until_settled(every.select("id", "core", F.lit(2 ** 63 - 1).alias("before"), F.lit(True).alias("moved")),
+                          step, "cores")
+    found, _ = stash(names.join(cores.select("id", "core"), "id", "left")
+                     .select("name", F.coalesce("core", F.lit(1)).cast("int").alias("core")), "core-pages")
+    highest = found.agg(F.max("core")).scalar()
+    return found.select("name", "core", (F.col("core") == highest).alias("in_core"))

@@ -136,3 +136,20 @@ def test_similar_pages(wiki):
     assert len(rows) == len(got) and got.items() <= want.items()
     small = {p for p in want if max(len(linkers[x]) for x in p) <= related.SMALL}
     assert small <= got.keys() and len(got) >= 0.95 * len(want)
+
+
+def test_a_turn_asks_only_names_whose_neighbours_fell(spark, monkeypatch):
+    """Of a long chain, one name at each end falls per turn; the ring beside it never moves."""
+    asked, write = [], neighbours.stash
+
+    def counted(df, label):
+        out = write(df, label)
+        if label == "cores-asked":
+            asked.append(out[0].count())
+        return out
+
+    monkeypatch.setattr(neighbours, "stash", counted)
+    links = [(f"p{i}", f"p{i + 1}", 1) for i in range(14)] + [(f"r{i}", f"r{(i + 1) % 40}", 1) for i in range(40)]
+    got = neighbours.core_pages(spark.createDataFrame(links, "src string, dst string, c bigint")).collect()
+    assert {(r.name[0], r.core, r.in_core) for r in got} == {("p", 1, False), ("r", 2, True)} and len(got) == 55
+    assert 5 < len(asked) < 12 and max(asked) <= 2
