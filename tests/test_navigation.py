@@ -69,3 +69,9 @@ def test_words_and_look_up(spark, out_dir):
         ("a", 2), ("foo", 3), ("bar", 1), ("s", 1), ("amp", 1), ("été", 1), ("42", 1)}
     assert [(r.page, r.hits, r.rank) for r in pages_with(index, "FOO").collect()] == [
         ("B", 1, 2.0), ("A", 3, None)]
+
+
+def test_words_are_counted_per_line_before_they_are_shuffled(spark):
+    lines = lines_df(spark, ["<title>A</title>Foo e\u0301 FOO \u00e9 \u039f\u03a3 x", "", "<title>A</title>foo"])
+    assert sorted(tuple(r) for r in page_words(lines).collect()) == [
+        ("", "", "1"), ("A", "a foo", "1 1"), ("A", "a foo \u00e9 \u03bf\u03c2 x", "1 2 2 1 1")]
