@@ -119,6 +119,39 @@ def test_reach(wiki):
             assert abs(got[page, k] - len(seen)) <= 0.1 * len(seen), (page, k)
 
 
+@pytest.fixture(scope="module")
+def indexed_wiki(spark):
+    """Links of a made-up wiki: an index of 6,000 names, and 300 pages of which most link to it."""
+    out = {"index": {f"n{i}" for i in range(6000)} | {"p0", "p7"}, "other index": {f"n{i}" for i in range(4000, 9000)}}
+    for i in range(300):
+        out[f"p{i}"] = {f"p{(i * 7 + k) % 300}" for k in range(1, 4)} | {f"own {i}"}
+        out[f"p{i}"] |= ({"index"} if i % 5 else set()) | ({"other index"} if i % 11 == 0 else set())
+    rows = [(src, dst, 1) for src, names in out.items() for dst in names]
+    return spark.createDataFrame(rows, "src string, dst string, c bigint").cache(), out
+
+
+def test_pages_that_link_to_an_index_keep_only_what_it_does_not_see(indexed_wiki, monkeypatch, tmp_path):
+    counts, out = indexed_wiki
+    monkeypatch.setattr(reach, "scratch_path", lambda spark, label: str(tmp_path / label))
+    reach.reach_within(counts, 3)
+    kept = counts.sparkSession.read.parquet(str(tmp_path / "reach" / "clicks=2")).collect()
+    sizes = {r.src: sum(len(v) for v in r if isinstance(v, (bytes, bytearray, list))) for r in kept}
+    assert sizes.keys() == out.keys()
+    assert max(size for page, size in sizes.items() if "index" in out[page]) < 1000
+
+
+def test_reach_is_the_same_with_and_without_hubs(indexed_wiki):
+    counts, out = indexed_wiki
+    got = {(r.page, r.clicks): r.reach for r in reach.reach_within(counts, 4).collect()}
+    assert got == {(r.page, r.clicks): r.reach for r in reach.reach_within(counts, 4, most_hubs=0).collect()}
+    assert len(got) == 4 * len(out)
+    for page in out:
+        seen = {page}
+        for k in (1, 2, 3, 4):
+            seen = seen.union(*[out[p] for p in seen if p in out])
+            assert abs(got[page, k] - len(seen)) <= 0.1 * len(seen), (page, k)
+
+
 def test_similar_pages(wiki):
     counts, rows = wiki
     linkers, linked = defaultdict(set), defaultdict(set)
