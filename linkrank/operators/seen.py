@@ -64,7 +64,7 @@ class Seen:
         held = np.bincount(self.registers, minlength=32)
         unused, doubled = held[0] / size, 2.0 ** np.arange(20)
         total = size * (unused + (unused ** (2 * doubled) * doubled).sum()) + (held[1:] * 0.5 ** np.arange(1, 32)).sum()
-        return size * size / (2 * np.log(2) * total)
+        return float(round(size * size / (2 * np.log(2) * total)))
 
     def beyond(self, hub: int, registers: np.ndarray) -> tuple[int, np.ndarray, bytes | None]:
         """``earlier, marks, registers``: this sketch as what it adds to the hub's, if that is shorter."""
